@@ -35,14 +35,18 @@ fills AS (
           GROUP BY Department ORDER BY count(*) DESC, Department LIMIT 1) AS m_dept
   FROM dedup
 ),
+normalized AS (
+  SELECT EmployeeID, Age, Gender, Department, """ + TITLE_CASE_EXPR.format(c="City") + """ AS City,
+         YearsExperience, MonthlySalary, PerformanceScore, Attrition, extracted_at
+  FROM dedup
+),
 imputed AS (
   SELECT EmployeeID, coalesce(Age, m_age) AS Age, Gender,
-         coalesce(Department, m_dept) AS Department,
-         """ + TITLE_CASE_EXPR.format(c="City") + """ AS City,
+         coalesce(Department, m_dept) AS Department, City,
          coalesce(YearsExperience, m_exp) AS YearsExperience,
          coalesce(MonthlySalary, m_sal) AS MonthlySalary,
          PerformanceScore, Attrition, extracted_at
-  FROM dedup, fills
+  FROM normalized, fills
 ),
 fences AS (
   SELECT q1, q3, q1 - 1.5e0 * (q3 - q1) AS lower, q3 + 1.5e0 * (q3 - q1) AS upper FROM (
