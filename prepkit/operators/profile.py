@@ -113,8 +113,9 @@ def correlation_matrix(df: DataFrame, cols: list[str], digits: int | None = 2) -
     cells = []
     for a, b, k in pairs:
         den = F.sqrt(F.col(f"sxx{k}") * F.col(f"syy{k}"))
-        r = F.when((F.col(f"n{k}") >= 2) & (den > 0), F.col(f"sxy{k}") / den)
-        r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+        # least/greatest skip NULLs, so clamp only where r is defined.
+        r = F.when((F.col(f"n{k}") >= 2) & (den > 0),
+                   F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(f"sxy{k}") / den)))
         r = F.round(r, digits) if digits is not None else r
         cells.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r.alias("r")))
         if a != b:

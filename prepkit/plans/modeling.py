@@ -23,7 +23,7 @@ from prepkit.operators import models as M
 from prepkit.operators import sampling as SP
 from prepkit.operators import scale as SC
 from prepkit.plans import employee as E
-from prepkit.plans.preparation import prepare, test_flags
+from prepkit.plans.preparation import prepare, holdout_flags
 from prepkit.session import checkpoint_root, new_work_dir
 from prepkit.sources.sinks import write_json_report
 
@@ -74,7 +74,7 @@ def _task(spark: SparkSession, tables_dir: str, label: str, scaled: list[str],
     elif how == "plain":
         split = SP.train_test_split(flat, TEST_SIZE, SEED)
     else:
-        split = test_flags(spark, tables_dir, flat)
+        split = holdout_flags(spark, tables_dir, flat)
     split = _checkpointed(split)
     ranges = SC.fit_minmax(split.where(~F.col("is_test")), scaled)
     return TaskData(SC.apply_minmax(split, ranges), features, label, ranges)

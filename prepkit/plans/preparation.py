@@ -194,7 +194,7 @@ def minmax_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SC.minmax_scale(clean, E.NUMERIC_COLUMNS).select(*E.ROW_ID, *E.NUMERIC_COLUMNS)
 
 
-def test_flags(spark: SparkSession, tables_dir: str, df: DataFrame) -> DataFrame:
+def holdout_flags(spark: SparkSession, tables_dir: str, df: DataFrame) -> DataFrame:
     """Add ``is_test``: the row's EmployeeID occurs in the held-out score table.
 
     The held-out IDs grow with the data, so they are joined by key; AQE turns
@@ -208,7 +208,7 @@ def test_flags(spark: SparkSession, tables_dir: str, df: DataFrame) -> DataFrame
 
 def minmax_scale_fit_on_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranges learned on training rows only, applied to training and test rows."""
-    clean = test_flags(spark, tables_dir, E.clean_rows(spark, tables_dir))
+    clean = holdout_flags(spark, tables_dir, E.clean_rows(spark, tables_dir))
     ranges = SC.fit_minmax(clean.where(~F.col("is_test")), E.NUMERIC_COLUMNS)
     return SC.apply_minmax(clean, ranges).select(*E.ROW_ID, "is_test", *E.NUMERIC_COLUMNS)
 
