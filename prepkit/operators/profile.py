@@ -151,10 +151,10 @@ def kernel_density(df: DataFrame, col: str, points: int = 200, bins: int = 15) -
     """(point, x, density, expected_count): Gaussian KDE on an even grid.
 
     Bandwidth s * n^(-1/5) (Scott's rule, s the sample standard deviation).
-    The grid is a parameter-sized list of literals, so the density of every
-    grid point is one column of a single aggregate: values are first
-    counted per distinct value (map-side), then each grid point sums the
-    kernel over the distinct values, without joining data to the grid.
+    Values are first counted per distinct value (map-side); each distinct
+    value then generates its kernel term for every grid point (a
+    parameter-sized literal list, so no join) and the terms are summed per
+    point with partial aggregation, leaving 200 rows per task.
     """
     spark = df.sparkSession
     x = F.col(col).cast("double")
@@ -169,15 +169,14 @@ def kernel_density(df: DataFrame, col: str, points: int = 200, bins: int = 15) -
     grid = [lo + (hi - lo) * i / (points - 1) for i in range(points)]
     norm = n * h * math.sqrt(2.0 * math.pi)
     per_value = df.where(x.isNotNull()).groupBy(x.alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    sums = per_value.agg(*[
-        F.sum(F.col("c") * F.exp(F.lit(-0.5) * F.pow((F.lit(g) - F.col("v")) / F.lit(h), 2))).alias(f"g{i}")
-        for i, g in enumerate(grid)])
+    points_arr = F.array(*[F.struct(F.lit(i).alias("point"), F.lit(g).alias("x")) for i, g in enumerate(grid)])
+    kernel = F.col("c") * F.exp(F.lit(-0.5) * F.pow((F.col("g.x") - F.col("v")) / F.lit(h), 2))
+    sums = (per_value.select("v", "c", F.explode(points_arr).alias("g"))
+                     .groupBy(F.col("g.point").alias("point"), F.col("g.x").alias("x"))
+                     .agg(F.sum(kernel).alias("k")))
     scale = n * (hi - lo) / bins
-    cells = F.array(*[F.struct(F.lit(i).alias("point"), F.lit(g).alias("x"),
-                               (F.col(f"g{i}") / F.lit(norm)).alias("density"))
-                      for i, g in enumerate(grid)])
-    return (sums.select(F.explode(cells).alias("c")).select("c.*")
-                .withColumn("expected_count", F.col("density") * F.lit(scale)))
+    return sums.select("point", "x", (F.col("k") / F.lit(norm)).alias("density"),
+                       (F.col("k") / F.lit(norm) * F.lit(scale)).alias("expected_count"))
 
 
 def box_stats(df: DataFrame, col: str, stage: str, k: float = 1.5) -> DataFrame:
