@@ -107,14 +107,16 @@ def knn_scores(train: DataFrame, test: DataFrame, id_cols: list[str], num_cols:
     need = min(k, n_train)
     proven = (F.col("found") >= need) & (F.col("dk2") * F.col("G") * F.col("G") <= 1.0) & (F.col("dk2") < 1.0)
     base = te.select(*test_key, F.col("y").alias("actual"))
-    graded = base.join(found, test_key, "left")
+    # One row per test row; checkpointed so the grid join runs once although
+    # several actions below read it.
+    graded = base.join(found, test_key, "left").checkpoint(eager=True)
     if not exact:
         prior = tr.agg(F.avg("y")).collect()[0][0]
         scored = graded.select(*test_key, "actual", F.coalesce("score", F.lit(prior)).alias("score"))
     else:
         done = graded.where(proven).select(*test_key, "actual", "score")
         rest = graded.where(~F.coalesce(proven, F.lit(False))).select(*test_key, "actual")
-        rest = rest.join(te.select(*test_key, "num", "cell"), test_key)
+        rest = rest.join(te.select(*test_key, "num", "cell"), test_key).checkpoint(eager=True)
         scored = done.unionByName(_exhaustive(tr, rest, test_key, nid, k))
     out = scored.select(*[F.col(f"id{i}").alias(c) for i, c in enumerate(id_cols)],
                         F.col("actual").cast("int").alias("actual"), F.col("score").cast("double"),
@@ -161,8 +163,14 @@ def _exhaustive(tr: DataFrame, rest: DataFrame, test_key, nid: int, k: int) -> D
     return out
 
 
-def _block_topk(batches, bq, nid: int):
-    """Per training batch: the k best (distance, ids) for every broadcast test row."""
+def _block_topk(batches, bq, nid: int, block: int = 128):
+    """Per training batch: the k best (distance, ids) for every broadcast test row.
+
+    Test rows are processed in blocks with array operations; within a block
+    the candidates at or below each row's k-th distance are sorted by
+    (row, distance, ids) and the first k of each row are kept, so ties are
+    broken exactly as in the grid search.
+    """
     qnum, qcat, k = bq.value
     qcat_sq = (qcat * qcat).sum(axis=1)
     for pdf in batches:
@@ -172,27 +180,29 @@ def _block_topk(batches, bq, nid: int):
         tcat = np.stack(pdf["cell"].to_numpy()).astype(np.float64)
         ids = [pdf[f"id{i}"].to_numpy() for i in range(nid)]
         ty = pdf["y"].to_numpy(dtype=np.float64)
-        # 0/1 indicators: the expansion is exact in floating point.
-        cat_d2 = qcat_sq[:, None] + (tcat * tcat).sum(axis=1)[None, :] - 2.0 * (qcat @ tcat.T)
-        out_q, out_d, out_ids, out_y = [], [], [[] for _ in range(nid)], []
-        for j in range(qnum.shape[0]):
-            diff = tnum - qnum[j]
-            d2 = diff[:, 0] * diff[:, 0]
-            for col in range(1, diff.shape[1]):
-                d2 = d2 + diff[:, col] * diff[:, col]
-            d2 = d2 + cat_d2[j]
-            m = min(k, d2.shape[0])
-            kth = np.partition(d2, m - 1)[m - 1]
-            cand = np.nonzero(d2 <= kth)[0]
-            order = np.lexsort(tuple(ids[i][cand] for i in reversed(range(nid))) + (d2[cand],))
-            pick = cand[order[:m]]
-            out_q.append(np.full(pick.shape[0], j, dtype=np.int64))
-            out_d.append(d2[pick])
+        tcat_sq = (tcat * tcat).sum(axis=1)
+        m = min(k, tnum.shape[0])
+        for start in range(0, qnum.shape[0], block):
+            qb = qnum[start:start + block]
+            # 0/1 indicators: the expansion is exact in floating point.
+            cat_d2 = qcat_sq[start:start + block, None] + tcat_sq[None, :] - 2.0 * (qcat[start:start + block] @ tcat.T)
+            diff = tnum[None, :, 0] - qb[:, 0, None]
+            d2 = diff * diff
+            for col in range(1, qb.shape[1]):
+                diff = tnum[None, :, col] - qb[:, col, None]
+                d2 = d2 + diff * diff
+            d2 = d2 + cat_d2
+            kth = np.partition(d2, m - 1, axis=1)[:, m - 1]
+            r, c = np.nonzero(d2 <= kth[:, None])
+            order = np.lexsort(tuple(ids[i][c] for i in reversed(range(nid))) + (d2[r, c], r))
+            r, c = r[order], c[order]
+            idx = np.arange(r.shape[0])
+            first = np.r_[True, r[1:] != r[:-1]] if r.shape[0] else np.zeros(0, dtype=bool)
+            rank = idx - np.maximum.accumulate(np.where(first, idx, 0))
+            keep = rank < m
+            r, c = r[keep], c[keep]
+            data = {"q0": (r + start).astype(np.int64), "d2": d2[r, c]}
             for i in range(nid):
-                out_ids[i].append(ids[i][pick])
-            out_y.append(ty[pick])
-        data = {"q0": np.concatenate(out_q), "d2": np.concatenate(out_d)}
-        for i in range(nid):
-            data[f"tid{i}"] = np.concatenate(out_ids[i])
-        data["ty"] = np.concatenate(out_y)
-        yield pd.DataFrame(data)
+                data[f"tid{i}"] = ids[i][c]
+            data["ty"] = ty[c]
+            yield pd.DataFrame(data)
