@@ -280,16 +280,10 @@ def _tokenizer(spark: SparkSession, tokenizer_dir: str | None) -> Tokenizer:
     return Tokenizer(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
-def round_trip_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``docs`` with ``text`` encoded to ids and decoded again, same columns.
-
-    NULL texts become empty.  Shows that what a model will be fed is the text itself.
-    """
-    tokenizer = _tokenizer(docs.sparkSession, tokenizer_dir)
-    coded = tokenizer.with_ids(docs.select(F.struct("*").alias("doc")).select("doc", F.col("doc.text").alias("text")),
-                               "text", "ids")
-    decoded = tokenizer.with_text(coded.drop("text"), "ids", "text")
-    return decoded.select(*[F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
+def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``docs`` with two more columns: ``token_ids`` (packed ids of ``text``) and ``n_tokens``."""
+    coded = _tokenizer(docs.sparkSession, tokenizer_dir).with_ids(docs, "text", "token_ids")
+    return coded.withColumn("n_tokens", (F.length("token_ids") / 4).cast("long"))
 
 
 def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

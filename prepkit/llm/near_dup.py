@@ -214,18 +214,8 @@ def _confirm_links(cell: pd.DataFrame, size: int, percent: int) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["node", "parent"], dtype="int64")
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
-    """Classes of near-duplicate texts, one row per input row.
-
-    Returns ``id_col``, ``n_shingles`` (size of the set of word shingles),
-    ``component_id`` (smallest id reachable over links, a link joining two texts whose sets
-    have ``100 * intersection >= min_percent * union``) and ``kept`` (the id is its component's).
-    A text of fewer words than a shingle is one shingle.  NULL and wordless texts have no
-    shingles, link with nothing and are kept; a row with a NULL id is kept only if it links with
-    nothing.  Equal texts always share a component; rows that repeat an id are linked by their texts
-    alone.  Other columns are ignored.  Sets are told apart by a 64-bit hash.
-    """
+def _classes(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, min_percent: int) -> DataFrame:
+    """(row_id, text_key, n_shingles, root) per input row; root, NULL without words, names its component."""
     spark = docs.sparkSession
     checkpoint_root(spark)
     rows = docs.select(F.col(id_col).alias("row_id"), F.col(text_col).alias("text"),
@@ -259,15 +249,46 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                        "node long, parent long")
     joined = connected_components(links, "node", "parent")
 
-    numbered = sketched.select("row_id", "n_shingles", "node").join(joined, "node", "left") \
-        .withColumn("root", F.coalesce("root", "node"))
-    smallest = numbered.where("root is not null").groupBy("root").agg(F.min("row_id").alias("component_id"))
-    return numbered.join(smallest, "root", "left").select(
+    return sketched.select("row_id", "text_key", "n_shingles", "node").join(joined, "node", "left") \
+        .withColumn("root", F.coalesce("root", "node")).drop("node")
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
+    """Classes of near-duplicate texts, one row per input row.
+
+    Returns ``id_col``, ``n_shingles`` (size of the set of word shingles),
+    ``component_id`` (smallest id reachable over links, a link joining two texts whose sets
+    have ``100 * intersection >= min_percent * union``) and ``kept`` (the id is its component's).
+    A text of fewer words than a shingle is one shingle.  NULL and wordless texts have no
+    shingles, link with nothing and are kept; a row with a NULL id is kept only if it links with
+    nothing.  Equal texts always share a component; rows that repeat an id are linked by their texts
+    alone.  Other columns are ignored.  Sets are told apart by a 64-bit hash.
+    """
+    rows = _classes(docs, id_col, text_col, shingle_words, min_percent)
+    smallest = rows.where("root is not null").groupBy("root").agg(F.min("row_id").alias("component_id"))
+    return rows.join(smallest, "root", "left").select(
         F.col("row_id").alias(id_col), "n_shingles",
         F.when(F.col("root").isNull(), F.col("row_id")).otherwise(F.col("component_id")).alias("component_id")) \
         .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
 
 
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each near-duplicate class, that with the smallest id; columns stay as they are.
+
+    Rows without words are all kept.
+    """
+    rows = _classes(docs, id_col, text_col, shingle_words, min_percent).where("root is not null")
+    first = F.min(F.struct(F.col("row_id").isNull().alias("unnamed"), "row_id", "text_key")).alias("first")
+    chosen = rows.groupBy("root").agg(first).select(F.col("first.row_id").alias("_id"), F.col("first.text_key").alias("_key"))
+    wordless = F.trim(F.translate(F.coalesce(text_col, F.lit("")), "\t\n\x0b\x0c\r", " " * 5)) == ""
+    keyed = docs.withColumn("_text_key", F.md5(F.col(text_col).cast("binary")))
+    kept = keyed.join(chosen, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))) \
+        .dropDuplicates([id_col, "_text_key"])
+    return kept.select(docs.columns).unionByName(docs.where(wordless))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate classes of ``documents`` on three-word shingles at a similarity of 0.85."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))

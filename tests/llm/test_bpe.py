@@ -60,7 +60,7 @@ def test_digests_and_clashing_columns(spark, tmp_path, expected):
         assert got[i]["n_tokens"] == len(ids)
         assert got[i]["ids_sha256"] == hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest()
         assert got[i]["decoded_sha256"] == hashlib.sha256((text or "").encode()).hexdigest()
-    again = bpe.round_trip_documents(docs)
-    assert again.columns == docs.columns
-    assert sorted(map(repr, again.collect())) == sorted(map(repr, docs.fillna("", "text").collect()))
-    assert bpe.round_trip_documents(docs.limit(0)).count() == 0
+    tokenized = bpe.tokenize(docs)
+    assert tokenized.columns == [*docs.columns, "token_ids", "n_tokens"]
+    assert {r["doc_id"]: r["n_tokens"] for r in tokenized.collect()} == {i: r["n_tokens"] for i, r in got.items()}
+    assert bpe.tokenize(docs.limit(0)).count() == 0

@@ -1,7 +1,7 @@
 import random
 
 from prepkit.llm.components import connected_components
-from prepkit.llm.near_dup import near_duplicates, signature_distance
+from prepkit.llm.near_dup import keep_one_of_each, near_duplicates, signature_distance
 
 
 def brute_force(rows, size, percent):
@@ -61,6 +61,15 @@ def test_repeated_and_null_ids(spark):
         (-1, 0, -1, True), (-1, 2, 7, False), (7, 1, 7, True), (7, 2, 7, True), (7, 2, 7, True)]
 
 
+def test_one_row_of_each_class_stays(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(3, text, 1), (2, text + " more", 2), (2, text + " more", 3), (None, text, 4), (9, None, 5), (9, " \n", 6), (8, "a b", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, root int")
+    kept = keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"], r["text"] or "") for r in kept.collect()) == [(2, text + " more"), (8, "a b"), (9, ""), (9, " \n")]
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
