@@ -25,13 +25,21 @@ PASSAGE_WORDS = GRAM + SPREAD - 1
 #: Benchmark grams up to this number (16 bytes each) are sent to every task; more are shuffled.
 BROADCAST_GRAMS = 500_000
 _NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_NOT_LETTER = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def words_of(text: Column) -> Column:
     """Runs of digits, a-z and non-ASCII characters, A-Z lower-cased; none for NULL."""
-    lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    words = F.split(F.coalesce(lower, F.lit("")), _NOT_WORD)
-    return F.filter(words, lambda w: w != "")
+    text = F.coalesce(text, F.lit(""))
+    # lower() would change other letters too, but is much faster where there are none.
+    lower = F.when(F.octet_length(text) == F.char_length(text), F.lower(text)) \
+        .otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+    return F.array_remove(F.split(lower, _NOT_WORD), "")
+
+
+def count_words(text: Column) -> Column:
+    """Number of ``words_of``, for which case doesn't matter."""
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), _NOT_LETTER), "")).cast("long")
 
 
 def _joined(grams: str, step: int) -> Column:
@@ -152,7 +160,7 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
     hits = benchmark_hits(docs, spark.read.parquet(table_path(tables_dir, "benchmark")))
     counted = docs.select("doc_id", F.md5(F.col("text").cast("binary")).alias("text_key"),
-                          F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
+                          count_words(F.col("text")).alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return counted.join(hits, "text_key", "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"),
