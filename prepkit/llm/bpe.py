@@ -38,7 +38,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Sizes at which a worker's caches start afresh; they only save time.
-STEP_LIMIT, TEXT_LIMIT = 1_000_000, 300_000
+STEP_LIMIT, TEXT_LIMIT = 1_000_000, 200_000
 _LOW, _SETTLED, _STATE = (1 << 32) - 1, 1 << 31, (1 << 31) - 1
 
 
@@ -172,13 +172,12 @@ class Transducer:
         return out[::-1]
 
 
-class Codec:
-    """Encoder and decoder for whole texts."""
+class Encoder:
+    """Encodes whole texts."""
 
     def __init__(self, content: bytes):
         self.transducer = Transducer(parse_ranks(content))
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.token_bytes = self.transducer.tokens.__getitem__
         self.pieces = _Remembered(self._encode_piece)
         self.spaced = _Remembered(lambda word: self._encode_pieces(" " + word))
 
@@ -205,6 +204,13 @@ class Codec:
             words = text.split(" ")
         return self._encode_pieces(words[0]) + b"".join(map(self.spaced.__getitem__, words[1:]))
 
+
+class Decoder:
+    """Turns ids back into text; needs the tokens only."""
+
+    def __init__(self, content: bytes):
+        self.token_bytes = {rank: token for token, rank in parse_ranks(content).items()}.__getitem__
+
     def decode(self, packed: bytes, chunk: int = 1 << 16) -> str:
         return "".join(self.stream(np.frombuffer(packed[i:i + 4 * chunk], "<u4").tolist()
                                    for i in range(0, len(packed), 4 * chunk)))
@@ -225,22 +231,31 @@ _WORD_STARTS = re.compile(r" (?=\S)").split
 
 
 class _Remembered(dict):
-    """Packed ids of the strings seen lately."""
+    """Packed ids of the strings seen lately; those in use outlast the others."""
 
     def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
-        self.encode = encode
+        self.encode, self.older = encode, {}
 
     def __missing__(self, text: str) -> bytes:
         if len(self) > TEXT_LIMIT:
+            self.older = dict(self)
             self.clear()
-        self[text] = packed = self.encode(text)
+        packed = self.older.get(text)
+        if packed is None:
+            packed = self.encode(text)
+        self[text] = packed
         return packed
 
 
 @functools.lru_cache(maxsize=2)
-def _codec(content: bytes) -> Codec:
-    return Codec(content)
+def _encoder(content: bytes) -> Encoder:
+    return Encoder(content)
+
+
+@functools.lru_cache(maxsize=2)
+def _decoder(content: bytes) -> Decoder:
+    return Decoder(content)
 
 
 class Tokenizer:
@@ -256,11 +271,11 @@ class Tokenizer:
 
         @F.pandas_udf("binary")
         def encode(texts: pd.Series) -> pd.Series:
-            return texts.map(_codec(ranks.value).encode)
+            return texts.map(_encoder(ranks.value).encode)
 
         @F.pandas_udf("string")
         def decode(ids: pd.Series) -> pd.Series:
-            return ids.map(_codec(ranks.value).decode, na_action="ignore")
+            return ids.map(_decoder(ranks.value).decode, na_action="ignore")
 
         self._encode, self._decode = encode, decode
 

@@ -31,21 +31,20 @@ def unpack(packed):
 def test_random_texts_match_tiktoken(ranks, expected, monkeypatch):
     monkeypatch.setattr(bpe, "STEP_LIMIT", 3000)
     monkeypatch.setattr(bpe, "TEXT_LIMIT", 200)
-    codec, rng = bpe.Codec(ranks), random.Random(3)
+    encoder, decoder, rng = bpe.Encoder(ranks), bpe.Decoder(ranks), random.Random(3)
     parts = ["aaa", "  ", "\n", "é", "ß", "ing", "the", "0", "٣", "\t", "-", "...", "ñ", "Ω", "字", "한", "😀", "́", "　"]
     for text in ODD_TEXTS + ["".join(rng.choice(parts) if rng.random() < 0.6 else chr(rng.randrange(1, 0x2FFF))
                                      for _ in range(rng.randrange(1, 50))) for _ in range(3000)]:
-        packed = codec.encode(text)
+        packed = encoder.encode(text)
         assert unpack(packed) == expected(text or "")
-        assert codec.decode(packed, chunk=3) == (text or "")
+        assert decoder.decode(packed, chunk=3) == (text or "")
 
 
 def test_streaming_holds_back_incomplete_characters(ranks):
-    codec = bpe.Codec(ranks)
-    single = codec.transducer.ranks
+    decoder, single = bpe.Decoder(ranks), bpe.parse_ranks(ranks)
     ids = [[single[bytes([b])]] for b in "a😀é".encode()]
-    assert list(codec.stream(ids)) == ["a", "", "", "", "😀", "", "é", ""]
-    assert "".join(codec.stream(ids[:3])) == "a�"
+    assert list(decoder.stream(ids)) == ["a", "", "", "", "😀", "", "é", ""]
+    assert "".join(decoder.stream(ids[:3])) == "a�"
 
 
 def test_digests_and_clashing_columns(spark, tmp_path, expected):
