@@ -11,9 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, whatever characters it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def row_hash(seed, *cols) -> Column:
     """64-bit hash of a seed (any literal) and the given columns."""
-    return F.xxhash64(F.lit(str(seed)), *[F.col(c) if isinstance(c, str) else c for c in cols])
+    return F.xxhash64(F.lit(str(seed)), *[column(c) if isinstance(c, str) else c for c in cols])
 
 
 def uniform01(seed, *cols) -> Column:

@@ -121,7 +121,7 @@ def outside(col: str, fences: Fences):
 def cap(df: DataFrame, col: str, fences: Fences, out: str | None = None) -> DataFrame:
     """Clamp a column to the unrounded fences, keeping every row and NULLs."""
     if fences.q1 is None:
-        return df
+        return df.withColumn(out or col, F.col(col))
     return df.withColumn(out or col, clamp(col, fences.lower, fences.upper))
 
 

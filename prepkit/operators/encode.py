@@ -2,8 +2,6 @@
 
 Categories are learned with one distinct scan and brought back to the
 driver, because the output schema (indicator keys, codes) depends on them.
-Their number is checked against a limit so that a high-cardinality column
-fails clearly instead of producing a huge map per row.
 """
 
 from __future__ import annotations
@@ -11,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_CATEGORIES = 10_000
-
 
 def _stack(df: DataFrame, cols: list[str]) -> DataFrame:
     cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
@@ -20,17 +16,13 @@ def _stack(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(F.explode(cells).alias("cell")).select("cell.*")
 
 
-def fit_categories(df: DataFrame, cols: list[str],
-                   max_categories: int = MAX_CATEGORIES) -> dict[str, list[str]]:
+def fit_categories(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
     """{column: distinct non-NULL values in code-point order}."""
     distinct = _stack(df, cols).where(F.col("value").isNotNull()).distinct()
-    rows = distinct.limit((max_categories + 1) * len(cols)).collect()
     out: dict[str, list[str]] = {c: [] for c in cols}
-    for r in rows:
+    for r in distinct.collect():
         out[r["column"]].append(r["value"])
-    for c, values in out.items():
-        if len(values) > max_categories:
-            raise ValueError(f"column {c} has more than {max_categories} categories")
+    for values in out.values():
         # Python's str ordering is code-point order, as Spark's binary string order.
         values.sort()
     return out
@@ -44,8 +36,9 @@ def label_mapping(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def _code_of(col: str, values: list[str]) -> Column:
-    mapping = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i))])
-    code = F.try_element_at(mapping, F.col(col))
+    # One literal, however many values there are.
+    place = F.array_position(F.lit(values).cast("array<string>"), F.col(col)) - 1
+    code = F.when(place >= 0, place)
     unseen = F.col(col).isNotNull() & code.isNull()
     return F.when(unseen, F.raise_error(F.concat(F.lit(f"unseen {col} value: "), F.col(col)))) \
             .otherwise(code).cast("int")
@@ -66,9 +59,8 @@ def indicator_map(col: str, keys: list[str]) -> Column:
     """MAP<STRING, INT>: 1 for the key the row holds, 0 for the others (NULL: all 0)."""
     if not keys:
         return F.create_map().cast("map<string,int>")
-    return F.map_from_arrays(
-        F.array(*[F.lit(k) for k in keys]),
-        F.array(*[F.col(col).eqNullSafe(F.lit(k)).cast("int") for k in keys]))
+    literal = F.lit(keys).cast("array<string>")
+    return F.map_from_arrays(literal, F.transform(literal, lambda k: F.col(col).eqNullSafe(k).cast("int")))
 
 
 def one_hot(df: DataFrame, specs: list[tuple[str, str]], categories: dict[str, list[str]],
@@ -83,19 +75,6 @@ def one_hot(df: DataFrame, specs: list[tuple[str, str]], categories: dict[str, l
     return out
 
 
-def flatten_indicators(df: DataFrame, specs: list[tuple[str, list[str]]]) -> DataFrame:
-    """Turn each ``<prefix>_indicators`` map into columns ``<prefix>_<key>``, keys in order."""
-    cols = []
-    for c in df.columns:
-        spec = next(((p, keys) for p, keys in specs if c == f"{p}_indicators"), None)
-        if spec is None:
-            cols.append(F.col(c))
-        else:
-            p, keys = spec
-            cols += [F.col(c)[k].alias(f"{p}_{k}") for k in keys]
-    return df.select(*cols)
-
-
 def indicator_exprs(col: str, prefix: str, keys: list[str]) -> list[Column]:
     """One INT column ``<prefix>_<key>`` per key: 1 where the row holds it, else 0."""
     return [F.col(col).eqNullSafe(F.lit(k)).cast("int").alias(f"{prefix}_{k}") for k in keys]
@@ -106,7 +85,7 @@ def indicator_columns(specs: list[tuple[str, list[str]]]) -> list[str]:
 
 
 def rebuild_indicators(df: DataFrame, specs: list[tuple[str, list[str]]]) -> DataFrame:
-    """Inverse of :func:`flatten_indicators`: gather ``<prefix>_<key>`` columns into maps."""
+    """Gather ``<prefix>_<key>`` columns into maps."""
     out = df
     for p, keys in specs:
         names = [f"{p}_{k}" for k in keys]

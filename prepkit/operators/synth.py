@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from prepkit.functions.hashing import normal01, row_hash, uniform01
+from prepkit.functions.hashing import column, normal01, row_hash, uniform01
 from prepkit.operators.sampling import BUCKET_BITS, _SIGN
 
 
@@ -49,31 +49,40 @@ def pick_flag(df: DataFrame, k: int, seed, cols: list[str] | None = None):
     return key <= lit
 
 
+def _number_copies(df: DataFrame) -> DataFrame:
+    """Adds ``__copy``, which tells equal rows apart; copies are interchangeable, so any numbering will do."""
+    same = Window.partitionBy(*[column(c) for c in df.columns])
+    return df.withColumn("__copy", F.row_number().over(same.orderBy(F.lit(0))))
+
+
 def inject_nulls(df: DataFrame, cols: list[str], fraction: float, seed) -> DataFrame:
     """Blank exactly floor(fraction * n) cells of each column, chosen independently."""
-    n = df.count()
-    k = int(n * fraction)
+    df = _number_copies(df)
+    k = int(df.count() * fraction)
     flags = {c: pick_flag(df, k, f"{seed}:null:{c}") for c in cols}
     return df.withColumns({c: F.when(flags[c], F.lit(None).cast(df.schema[c].dataType)).otherwise(F.col(c))
-                           for c in cols})
+                           for c in cols}).drop("__copy")
 
 
 def inject_case_noise(df: DataFrame, col: str, k: int, seed) -> DataFrame:
     """Lower-case the text of exactly k rows."""
+    df = _number_copies(df)
     flag = pick_flag(df, k, f"{seed}:case:{col}")
-    return df.withColumn(col, F.when(flag, F.lower(col)).otherwise(F.col(col)))
+    return df.withColumn(col, F.when(flag, F.lower(col)).otherwise(F.col(col))).drop("__copy")
 
 
 def inject_duplicates(df: DataFrame, k: int, seed) -> DataFrame:
     """Append one exact copy of each of k rows."""
+    df = _number_copies(df)
     flag = pick_flag(df, k, f"{seed}:dup")
-    return df.unionByName(df.where(flag))
+    return df.unionByName(df.where(flag)).drop("__copy")
 
 
 def inject_outliers(df: DataFrame, col: str, k: int, factor: float, seed) -> DataFrame:
     """Multiply the value of exactly k rows by ``factor``; NULL stays NULL."""
+    df = _number_copies(df)
     flag = pick_flag(df, k, f"{seed}:outlier:{col}")
-    return df.withColumn(col, F.when(flag, F.col(col) * F.lit(factor)).otherwise(F.col(col)))
+    return df.withColumn(col, F.when(flag, F.col(col) * F.lit(factor)).otherwise(F.col(col))).drop("__copy")
 
 
 def add_linear_target(df: DataFrame, out: str, intercept: float, weights: dict, noise_sd: float,

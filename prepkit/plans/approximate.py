@@ -2,7 +2,7 @@
 
 Each states its error: ``percentile_approx`` with accuracy 10,000 has a
 rank error of at most n / 10,000 (0.01% of n), and ``approx_count_distinct``
-with a relative standard deviation of 1% stays within 3% with
+with a relative standard deviation of 0.5% stays within 3% with
 overwhelming probability.  All are single partially aggregated passes.
 """
 
@@ -23,7 +23,8 @@ def approx_salary_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw salary quantiles with rank error at most n / 10,000."""
     raw = E.raw_rows(spark, tables_dir)
     arr = raw.agg(F.percentile_approx("MonthlySalary", PROBS, ACCURACY).alias("q"))
-    cells = F.arrays_zip(F.array(*[F.lit(p) for p in PROBS]).alias("p"), F.col("q").alias("value"))
+    cells = F.array(*[F.struct(F.lit(p).alias("p"), F.element_at("q", i + 1).alias("value"))
+                      for i, p in enumerate(PROBS)])
     return arr.select(F.explode(cells).alias("c")).select(
         F.col("c.p").alias("p"), F.col("c.value").alias("value"))
 
@@ -50,8 +51,8 @@ def approx_iqr_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per normalised city: exact rows and an estimate of distinct employees (1% rsd)."""
+    """Per normalised city: exact rows and an estimate of distinct employees (0.5% rsd)."""
     raw = E.raw_rows(spark, tables_dir)
     return raw.groupBy(normalize_text("City").alias("City")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("EmployeeID", rsd=0.01).alias("distinct_employees"))
+        F.approx_count_distinct("EmployeeID", rsd=0.005).alias("distinct_employees"))

@@ -21,6 +21,7 @@ from prepkit.operators import scale as SC
 from prepkit.plans import employee as E
 from prepkit.session import new_work_dir
 from prepkit.sources.sinks import read_csv, write_csv, write_json_report
+from prepkit.sources.tables import EMPLOYEE_SCHEMA
 
 PREPARED_ORDER = ["EmployeeID", "extracted_at", "Age", "Gender", "YearsExperience",
                   "MonthlySalary", "PerformanceScore", "Attrition", "Dept_indicators",
@@ -247,3 +248,12 @@ def preview_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
         F.round("YearsExperience", 3).alias("YearsExperience"),
         F.round("MonthlySalary", 3).alias("MonthlySalary"),
         F.round("PerformanceScore", 3).alias("PerformanceScore"), "Attrition")
+
+
+def export_csv_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saves the raw extract as a CSV snapshot and returns it as read back from there.
+
+    Text keeps its padding, quotes and line breaks; only an empty string may come back as NULL.
+    """
+    path = write_csv(E.raw_rows(spark, tables_dir), new_work_dir(spark, "export_csv_snapshot"))
+    return read_csv(spark, path, EMPLOYEE_SCHEMA)

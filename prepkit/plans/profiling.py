@@ -128,7 +128,8 @@ def issue_sample(spark: SparkSession, tables_dir: str, each: int = 2) -> DataFra
     top-k (``TakeOrderedAndProject``), never a sort of the whole table.
     """
     raw = E.raw_rows(spark, tables_dir)
-    order = [F.col(c).asc_nulls_first() for c in E.ALL_COLUMNS]
+    keys = ["EmployeeID", "extracted_at"]
+    order = [F.col(c).asc_nulls_first() for c in keys + [c for c in E.ALL_COLUMNS if c not in keys]]
     reasons = [("missing_age", F.col("Age").isNull()), ("lowercase_city", is_lowercase("City")),
                ("first_rows", F.lit(True))]
     # Each reason's own first positions; a position taken by an earlier

@@ -126,7 +126,7 @@ UNION ALL SELECT 'model_ready', (SELECT count(*) FROM clean)::BIGINT,
 UNION ALL SELECT 'scaled', (SELECT count(*) FROM clean)::BIGINT,
   (6 + (SELECT count(DISTINCT Department) FROM clean) + (SELECT count(DISTINCT City) FROM clean))::INTEGER"""
 
-_ORDER = ", ".join(f"{c} NULLS FIRST" for c in _COLS)
+_ORDER = ", ".join(f"{c} NULLS FIRST" for c in sorted(_COLS, key=lambda c: c not in ("EmployeeID", "extracted_at")))
 
 ISSUE_SAMPLE_SQL = "WITH " + RAW_ROWS_CTE + f""",
 pos AS (SELECT *, row_number() OVER (ORDER BY {_ORDER}) AS position FROM raw),

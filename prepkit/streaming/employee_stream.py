@@ -47,14 +47,16 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
-def employee_stream(spark: SparkSession, tables_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def employee_stream(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """The extract as a stream, typed, NaN as NULL.
 
     A table stored as a folder of part files is streamed file by file; a
     table stored as one file is picked out of its folder by name.
     """
     path = table_path(tables_dir, "employee_records")
-    reader = spark.readStream.schema(EMPLOYEE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(EMPLOYEE_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if _is_dir(spark, path):
         src = reader.parquet(path)
     else:
