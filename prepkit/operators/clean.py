@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepkit.functions.numeric import clamp
 from prepkit.functions.text import normalize_text
 from prepkit.operators.quantiles import quantile_map
+from prepkit.session import new_work_dir
 
 
 def deduplicate(df: DataFrame) -> DataFrame:
@@ -141,33 +141,26 @@ class CleanRun:
 
 
 def clean_table(raw: DataFrame, text_cols: list[str], median_cols: list[str],
-                mode_cols: list[str], cap_col: str, k: float = 1.5,
-                persist: bool = True) -> CleanRun:
+                mode_cols: list[str], cap_col: str, k: float = 1.5) -> CleanRun:
     """Deduplicate, normalise text, impute medians and modes, cap one column.
 
     Order matters: deduplication runs before normalisation (rows differing
     only in spelling both stay), medians and modes are fitted on the
     deduplicated rows, and the fences on the imputed values.  The
-    deduplicated table is persisted while the fits scan it and released
-    before returning; the returned plans recompute it once when run.
+    deduplicated rows are written once to the shared work folder, so the
+    fits and every later action scan only the columns they need and none
+    repeats the deduplication's shuffle.
     """
-    dedup = deduplicate(raw)
-    if persist:
-        dedup = dedup.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        missing_before = missing_cells(dedup, median_cols + mode_cols)
-        medians = fit_medians(dedup, median_cols) if median_cols else {}
-        modes = fit_modes(dedup, mode_cols) if mode_cols else {}
-        normalized = normalize_columns(dedup, text_cols)
-        fills = dict(medians)
-        fills.update({c: m for c, (m, _) in modes.items()})
-        imputed = impute(normalized, fills)
-        fences = fit_fences(imputed, cap_col, k)
-    finally:
-        if persist:
-            dedup.unpersist()
-    dedup = deduplicate(raw)
+    spark = raw.sparkSession
+    folder = new_work_dir(spark, "deduplicated")
+    deduplicate(raw).write.parquet(folder)
+    dedup = spark.read.schema(raw.schema).parquet(folder)
+    missing_before = missing_cells(dedup, median_cols + mode_cols)
+    medians = fit_medians(dedup, median_cols) if median_cols else {}
+    modes = fit_modes(dedup, mode_cols) if mode_cols else {}
     normalized = normalize_columns(dedup, text_cols)
+    fills = medians | {c: m for c, (m, _) in modes.items()}
     imputed = impute(normalized, fills)
+    fences = fit_fences(imputed, cap_col, k)
     clean = cap(imputed, cap_col, fences)
     return CleanRun(raw, dedup, normalized, imputed, clean, medians, modes, missing_before, fences)

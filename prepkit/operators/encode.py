@@ -55,12 +55,21 @@ def decode_labels(df: DataFrame, codes: dict[str, list[str]]) -> DataFrame:
                            for c, values in codes.items()})
 
 
+def indicators(col: str, keys: list[str]) -> Column:
+    """ARRAY<INT>: 1 at the place of the key the row holds, 0 elsewhere (NULL: all 0)."""
+    if not keys:
+        return F.array().cast("array<int>")
+    return F.transform(F.lit(keys).cast("array<string>"), lambda k: F.col(col).eqNullSafe(k).cast("int"))
+
+
 def indicator_map(col: str, keys: list[str]) -> Column:
     """MAP<STRING, INT>: 1 for the key the row holds, 0 for the others (NULL: all 0)."""
-    if not keys:
-        return F.create_map().cast("map<string,int>")
-    literal = F.lit(keys).cast("array<string>")
-    return F.map_from_arrays(literal, F.transform(literal, lambda k: F.col(col).eqNullSafe(k).cast("int")))
+    return keyed(indicators(col, keys), keys)
+
+
+def keyed(values: Column, keys: list[str]) -> Column:
+    """The array of a group's indicators as MAP<STRING, INT>."""
+    return F.map_from_arrays(F.lit(keys).cast("array<string>"), values) if keys else F.create_map().cast("map<string,int>")
 
 
 def one_hot(df: DataFrame, specs: list[tuple[str, str]], categories: dict[str, list[str]],
@@ -75,22 +84,6 @@ def one_hot(df: DataFrame, specs: list[tuple[str, str]], categories: dict[str, l
     return out
 
 
-def indicator_exprs(col: str, prefix: str, keys: list[str]) -> list[Column]:
-    """One INT column ``<prefix>_<key>`` per key: 1 where the row holds it, else 0."""
-    return [F.col(col).eqNullSafe(F.lit(k)).cast("int").alias(f"{prefix}_{k}") for k in keys]
-
-
 def indicator_columns(specs: list[tuple[str, list[str]]]) -> list[str]:
+    """Names of the indicators, in order: ``<prefix>_<key>``."""
     return [f"{p}_{k}" for p, keys in specs for k in keys]
-
-
-def rebuild_indicators(df: DataFrame, specs: list[tuple[str, list[str]]]) -> DataFrame:
-    """Gather ``<prefix>_<key>`` columns into maps."""
-    out = df
-    for p, keys in specs:
-        names = [f"{p}_{k}" for k in keys]
-        m = (F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                               F.array(*[F.col(f"`{n}`").cast("int") for n in names]))
-             if keys else F.create_map().cast("map<string,int>"))
-        out = out.withColumn(f"{p}_indicators", m).drop(*names)
-    return out

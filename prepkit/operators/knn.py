@@ -34,7 +34,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from prepkit.functions.hashing import column
+from prepkit.operators.models import numbers
+from prepkit.session import checkpoint_root
 
 # Ship this module's task functions by value, so executors need not have the
 # package installed.
@@ -45,15 +48,14 @@ except (ImportError, AttributeError, ValueError):
     pass
 
 TARGET_PER_BUCKET = 8
-MAX_GRID = 64
 FALLBACK_CHUNK = 20000
 
 
-def _prepare(df: DataFrame, id_cols, num_cols, cat_cols, label):
-    num = F.array(*[F.col(f"`{c}`").cast("double") for c in num_cols])
-    cat = F.array(*[F.col(f"`{c}`").cast("double") for c in cat_cols])
-    return df.select(*[F.col(c).alias(f"id{i}") for i, c in enumerate(id_cols)],
-                     F.col(label).cast("double").alias("y"), num.alias("num"), cat.alias("cell"))
+def _prepare(df: DataFrame, num_cols, cat_cols, label):
+    """Label, numeric part, indicators, and the places of the indicators that are set as the name of the cell."""
+    return df.select("*", column(label).cast("double").alias("_y"), numbers(df, num_cols).alias("_num"),
+                     numbers(df, cat_cols).alias("_cat")) \
+             .withColumn("_cell", F.array_join(F.transform("_cat", lambda x, i: F.when(x != 0, i.cast("string"))), ","))
 
 
 def _sq_dist(a: str, b: str, d: int):
@@ -65,144 +67,111 @@ def _sq_dist(a: str, b: str, d: int):
 
 
 def knn_scores(train: DataFrame, test: DataFrame, id_cols: list[str], num_cols: list[str],
-               cat_cols: list[str], label: str, k: int = 7, exact: bool = True) -> DataFrame:
-    """(id columns..., actual, score, predicted) for every test row.
+               cat_cols: list[str], label: str, k: int = 7, exact: bool = True,
+               keep: list[str] | None = None) -> DataFrame:
+    """(``keep`` columns, by default ``id_cols``, actual, score, predicted): one row per test row.
 
     score is the share of label 1 among the k nearest training rows
-    (Euclidean over ``num_cols`` + ``cat_cols``), ties broken by the
-    training rows' ``id_cols``; predicted = score > 0.5.  With
-    ``exact=False`` only the grid search runs, and a test row's score uses
-    the neighbours found there (the training prior when none).
+    (Euclidean over ``num_cols`` + ``cat_cols``, which may be arrays), ties
+    broken by the training rows' ``id_cols``, then label 0 first; predicted =
+    score > 0.5.  Test rows may share their ids.  With ``exact=False`` only
+    the grid search runs, and a test row's score uses the neighbours found
+    there (the training prior when none).
     """
+    checkpoint_root(train.sparkSession)
+    keep = keep or id_cols
     d = len(num_cols)
-    nid = len(id_cols)
-    tr = _prepare(train, id_cols, num_cols, cat_cols, label)
-    te = _prepare(test, id_cols, num_cols, cat_cols, label)
+    tids = [f"tid{i}" for i in range(len(id_cols))]
+    tr = _prepare(train, num_cols, cat_cols, label).select(
+        *[column(c).alias(t) for c, t in zip(id_cols, tids)], F.col("_y").alias("y"), F.col("_num").alias("num"),
+        F.col("_cat").alias("cat"), F.col("_cell").alias("cell"))
+    # Numbered once and kept, so that each test row stays one query however often the table is read.
+    te = _prepare(test, num_cols, cat_cols, label).select(
+        F.monotonically_increasing_id().alias("q"), F.struct(*[column(c) for c in keep]).alias("kept"),
+        F.col("_y").alias("actual"), F.col("_num").alias("num"), F.col("_cat").alias("cat"),
+        F.col("_cell").alias("cell")).checkpoint()
     # Grid resolution per cell from its training-row count: about
     # TARGET_PER_BUCKET rows per bucket, so fan-out work stays bounded.
-    per_cell = tr.groupBy("cell").agg(F.count(F.lit(1)).alias("n_cell"))
-    grid = F.least(F.lit(MAX_GRID), F.greatest(F.lit(1), F.floor(
-        F.pow(F.col("n_cell") / F.lit(float(TARGET_PER_BUCKET)), 1.0 / d)))).cast("int")
-    per_cell = per_cell.withColumn("G", grid)
-    coords = lambda: [F.floor(F.col("num")[i] * F.col("G")).cast("int").alias(f"g{i}") for i in range(d)]
-    trg = tr.join(per_cell.select("cell", "G"), "cell").select(
-        "cell", *coords(), F.col("num").alias("tnum"), F.col("y").alias("ty"),
-        *[F.col(f"id{i}").alias(f"tid{i}") for i in range(nid)])
-    teg = te.join(per_cell.select("cell", "G"), "cell", "left")
+    per_cell = tr.groupBy("cell").agg(F.count(F.lit(1)).alias("n_cell")).select(
+        "cell", F.greatest(F.lit(1), F.floor(F.pow(F.col("n_cell") / TARGET_PER_BUCKET, 1.0 / d))).cast("int").alias("G"))
+    place = [F.floor(F.col("num")[i] * F.col("G")).cast("int") for i in range(d)]
+    trg = tr.join(per_cell, "cell").select(
+        "cell", *[p.alias(f"g{i}") for i, p in enumerate(place)], F.col("num").alias("tnum"), F.col("y").alias("ty"), *tids)
     offsets = F.array(*[F.array(*[F.lit(o) for o in combo])
                         for combo in itertools.product((-1, 0, 1), repeat=d)])
-    probes = teg.where(F.col("G").isNotNull()).select(
-        "cell", "G", "num", *[f"id{i}" for i in range(nid)], F.explode(offsets).alias("off"))
-    probes = probes.select("cell", "G", "num", *[f"id{i}" for i in range(nid)],
-                           *[(F.floor(F.col("num")[i] * F.col("G")).cast("int") + F.col("off")[i]).alias(f"g{i}")
-                             for i in range(d)])
+    probes = te.join(per_cell, "cell").select("q", "cell", "G", "num", F.explode(offsets).alias("off")).select(
+        "q", "cell", "G", "num", *[(p + F.col("off")[i]).alias(f"g{i}") for i, p in enumerate(place)])
     pairs = probes.join(trg, ["cell"] + [f"g{i}" for i in range(d)]) \
-                  .withColumn("d2", _sq_dist("num", "tnum", d))
-    test_key = [f"id{i}" for i in range(nid)]
-    w = Window.partitionBy(*test_key).orderBy("d2", *[f"tid{i}" for i in range(nid)])
-    top = pairs.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k)
-    found = top.groupBy(*test_key, "G").agg(
+                  .select("q", "G", _sq_dist("num", "tnum", d).alias("d2"), *tids, "ty")
+    w = Window.partitionBy("q").orderBy("d2", *tids, "ty")
+    found = pairs.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k).groupBy("q", "G").agg(
         F.count(F.lit(1)).alias("found"), F.max("d2").alias("dk2"), F.avg("ty").alias("score"))
-    n_train = tr.count()
-    need = min(k, n_train)
+    need = min(k, tr.count())
     proven = (F.col("found") >= need) & (F.col("dk2") * F.col("G") * F.col("G") <= 1.0) & (F.col("dk2") < 1.0)
-    base = te.select(*test_key, F.col("y").alias("actual"))
-    # One row per test row; checkpointed so the grid join runs once although
-    # several actions below read it.
-    graded = base.join(found, test_key, "left").checkpoint(eager=True)
-    if not exact:
-        prior = tr.agg(F.avg("y")).collect()[0][0]
-        scored = graded.select(*test_key, "actual", F.coalesce("score", F.lit(prior)).alias("score"))
+    # Checkpointed, so the grid join runs once although several actions below read it.
+    graded = te.join(found, "q", "left").withColumn("proven", F.coalesce(proven, F.lit(False))).checkpoint()
+    if exact:
+        best = _exhaustive(tr, graded.where("not proven").select("q", "num", "cat"), tids, k)
+        scored = graded.where("proven").select("kept", "actual", "score").unionByName(
+            graded.where("not proven").drop("score").join(best, "q", "left").select("kept", "actual", "score"))
     else:
-        done = graded.where(proven).select(*test_key, "actual", "score")
-        rest = graded.where(~F.coalesce(proven, F.lit(False))).select(*test_key, "actual")
-        rest = rest.join(te.select(*test_key, "num", "cell"), test_key).checkpoint(eager=True)
-        scored = done.unionByName(_exhaustive(tr, rest, test_key, nid, k))
-    out = scored.select(*[F.col(f"id{i}").alias(c) for i, c in enumerate(id_cols)],
-                        F.col("actual").cast("int").alias("actual"), F.col("score").cast("double"),
-                        (F.col("score") > 0.5).cast("int").alias("predicted"))
-    return out
+        prior = tr.agg(F.avg("y")).first()[0]
+        scored = graded.withColumn("score", F.coalesce("score", F.lit(prior).cast("double")))
+    return scored.select("kept.*", F.col("actual").cast("int").alias("actual"), "score",
+                         (F.col("score") > 0.5).cast("int").alias("predicted"))
 
 
-def _exhaustive(tr: DataFrame, rest: DataFrame, test_key, nid: int, k: int) -> DataFrame:
-    """Exact k best training rows for each ``rest`` row, by chunks of test rows."""
+def _exhaustive(tr: DataFrame, rest: DataFrame, tids: list[str], k: int) -> DataFrame:
+    """(q, score): exact k best training rows for each ``rest`` row, by chunks of test rows."""
     spark = tr.sparkSession
-    n_rest = rest.count()
-    schema = f"id0 {rest.schema['id0'].dataType.simpleString()}"
-    out_schema = T.StructType(
-        [rest.schema[c] for c in test_key] + [T.StructField("actual", T.DoubleType()),
-                                              T.StructField("score", T.DoubleType())])
-    if n_rest == 0:
-        return spark.createDataFrame([], out_schema)
-    id_types = [tr.schema[f"id{i}"].dataType.simpleString() for i in range(nid)]
-    cand_schema = ", ".join([f"q{i} bigint" for i in range(1)] + ["d2 double"] +
-                            [f"tid{i} {t}" for i, t in enumerate(id_types)] + ["ty double"])
-    chunks = max(1, -(-n_rest // FALLBACK_CHUNK))
-    results = []
-    rest = rest.withColumn("chunk", F.pmod(F.xxhash64(*test_key), F.lit(chunks)))
-    train_cols = tr.select(*[f"id{i}" for i in range(nid)], "y", "num", "cell")
-    for c in range(chunks):
-        rows = rest.where(F.col("chunk") == c).select(*test_key, "actual", "num", "cell").collect()
+    chunks = -(-rest.count() // FALLBACK_CHUNK)
+    types = {f.name: f.dataType.simpleString() for f in tr.schema}
+    schema = ", ".join(["q bigint", "d2 double"] + [f"{t} {types[t]}" for t in tids] + ["ty double"])
+    out = spark.createDataFrame([], "q bigint, score double")
+    for chunk in range(chunks):
+        rows = rest.where(F.pmod(F.xxhash64("q"), F.lit(chunks)) == chunk).collect()
         if not rows:
             continue
-        qnum = np.array([r["num"] for r in rows], dtype=np.float64)
-        qcat = np.array([r["cell"] for r in rows], dtype=np.float64)
-        bq = spark.sparkContext.broadcast((qnum, qcat, k))
-        part = train_cols.mapInPandas(lambda it, bq=bq: _block_topk(it, bq, nid), cand_schema)
-        w = Window.partitionBy("q0").orderBy("d2", *[f"tid{i}" for i in range(nid)])
-        best = part.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k) \
-                   .groupBy("q0").agg(F.avg("ty").alias("score"))
-        keys = spark.createDataFrame(
-            [(i, *[r[c2] for c2 in test_key], float(r["actual"])) for i, r in enumerate(rows)],
-            ", ".join(["q0 bigint"] + [f"{c2} {rest.schema[c2].dataType.simpleString()}" for c2 in test_key]
-                      + ["actual double"]))
-        results.append(keys.join(best, "q0").drop("q0"))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
+        queries = spark.sparkContext.broadcast((
+            np.array([r["q"] for r in rows]), np.array([r["num"] for r in rows], dtype=np.float64),
+            np.array([r["cat"] for r in rows], dtype=np.float64)))
+        best = tr.select(*tids, "y", "num", "cat").mapInPandas(
+            lambda batches, queries=queries: _nearest(batches, queries.value, tids, k), schema)
+        w = Window.partitionBy("q").orderBy("d2", *tids, "ty")
+        out = out.unionByName(best.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k)
+                                  .groupBy("q").agg(F.avg("ty").alias("score")))
     return out
 
 
-def _block_topk(batches, bq, nid: int, block: int = 128):
-    """Per training batch: the k best (distance, ids) for every broadcast test row.
+def _first_k(rows: pd.DataFrame, tids: list[str], k: int) -> pd.DataFrame:
+    rows = rows.sort_values(["q", "d2", *tids, "ty"])
+    return rows[rows.groupby("q").cumcount() < k]
 
-    Test rows are processed in blocks with array operations; within a block
-    the candidates at or below each row's k-th distance are sorted by
-    (row, distance, ids) and the first k of each row are kept, so ties are
-    broken exactly as in the grid search.
-    """
-    qnum, qcat, k = bq.value
+
+def _nearest(batches, queries, tids: list[str], k: int, block: int = 128):
+    """The k nearest rows of one partition for every query: one running list, whatever the partition's size."""
+    q, qnum, qcat = queries
     qcat_sq = (qcat * qcat).sum(axis=1)
-    for pdf in batches:
-        if pdf.empty:
+    best = None
+    for batch in batches:
+        if batch.empty:
             continue
-        tnum = np.stack(pdf["num"].to_numpy()).astype(np.float64)
-        tcat = np.stack(pdf["cell"].to_numpy()).astype(np.float64)
-        ids = [pdf[f"id{i}"].to_numpy() for i in range(nid)]
-        ty = pdf["y"].to_numpy(dtype=np.float64)
+        tnum, tcat = np.stack(batch["num"]), np.stack(batch["cat"])
         tcat_sq = (tcat * tcat).sum(axis=1)
-        m = min(k, tnum.shape[0])
-        for start in range(0, qnum.shape[0], block):
-            qb = qnum[start:start + block]
+        m = min(k, len(batch)) - 1
+        parts = [] if best is None else [best]
+        for start in range(0, len(q), block):
+            some = slice(start, start + block)
             # 0/1 indicators: the expansion is exact in floating point.
-            cat_d2 = qcat_sq[start:start + block, None] + tcat_sq[None, :] - 2.0 * (qcat[start:start + block] @ tcat.T)
-            diff = tnum[None, :, 0] - qb[:, 0, None]
-            d2 = diff * diff
-            for col in range(1, qb.shape[1]):
-                diff = tnum[None, :, col] - qb[:, col, None]
-                d2 = d2 + diff * diff
-            d2 = d2 + cat_d2
-            kth = np.partition(d2, m - 1, axis=1)[:, m - 1]
-            r, c = np.nonzero(d2 <= kth[:, None])
-            order = np.lexsort(tuple(ids[i][c] for i in reversed(range(nid))) + (d2[r, c], r))
-            r, c = r[order], c[order]
-            idx = np.arange(r.shape[0])
-            first = np.r_[True, r[1:] != r[:-1]] if r.shape[0] else np.zeros(0, dtype=bool)
-            rank = idx - np.maximum.accumulate(np.where(first, idx, 0))
-            keep = rank < m
-            r, c = r[keep], c[keep]
-            data = {"q0": (r + start).astype(np.int64), "d2": d2[r, c]}
-            for i in range(nid):
-                data[f"tid{i}"] = ids[i][c]
-            data["ty"] = ty[c]
-            yield pd.DataFrame(data)
+            d2 = np.zeros((len(q[some]), len(batch)))
+            for i in range(qnum.shape[1]):
+                diff = tnum[None, :, i] - qnum[some, i, None]
+                d2 += diff * diff
+            d2 += qcat_sq[some, None] + tcat_sq[None, :] - 2.0 * (qcat[some] @ tcat.T)
+            # All rows as near as the k-th, so that ties can be told apart by the ids.
+            r, c = np.nonzero(d2 <= np.partition(d2, m, axis=1)[:, m, None])
+            near = batch[tids].iloc[c].reset_index(drop=True)
+            parts.append(_first_k(near.assign(q=q[some][r], d2=d2[r, c], ty=batch["y"].to_numpy()[c]), tids, k))
+        best = _first_k(pd.concat(parts), tids, k)
+    if best is not None:
+        yield best[["q", "d2", *tids, "ty"]]

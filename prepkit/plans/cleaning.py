@@ -13,6 +13,7 @@ from prepkit.functions.text import is_lowercase, normalize_text
 from prepkit.operators import clean as C
 from prepkit.operators.lookup import lookup
 from prepkit.plans import employee as E
+from prepkit.session import new_work_dir
 
 
 def read_employee_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,3 +160,42 @@ def distinct_city_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     dedup = C.deduplicate(E.raw_rows(spark, tables_dir))
     counts = dedup.groupBy(F.col("City").alias("raw_city")).agg(F.count(F.lit(1)).alias("rows"))
     return counts.select("raw_city", normalize_text("raw_city").alias("clean_city"), "rows")
+
+
+def current_employee_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per employee: each column's newest known value, however late its record arrived.
+
+    Where records of the same time disagree, the greatest value wins.
+    """
+    raw = C.normalize_columns(E.raw_rows(spark, tables_dir), E.TEXT_COLUMNS)
+    newest = [F.max(F.when(F.col(c).isNotNull(), F.struct(E.LOAD_TIME, c)))[c].alias(c)
+              for c in E.ALL_COLUMNS if c not in E.ROW_ID]
+    return raw.groupBy(E.KEY).agg(*newest, F.max(E.LOAD_TIME).alias(E.LOAD_TIME)).select(*E.ALL_COLUMNS)
+
+
+def quarantine_invalid_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records that break a rule, with the offending columns as ``violations``.
+
+    Accepted and quarantined rows are written as two tables, ``accepted`` and ``quarantined``, below one work folder;
+    a missing value breaks no rule, as cleaning fills it.
+    """
+    def whole(col: str, least: int, most: int):
+        return F.col(col).between(least, most) & (F.col(col) == F.floor(col))
+
+    departments = E.table(spark, tables_dir, "department_offsets").select(F.col("Department").alias("_known")).distinct()
+    rules = {
+        "Age": whole("Age", 21, 59),
+        "Gender": F.col("Gender").isin("Female", "Male"),
+        "Department": F.col("_known").isNotNull() | F.col("Department").isNull(),
+        "YearsExperience": whole("YearsExperience", 0, 35),
+        "MonthlySalary": F.col("MonthlySalary") >= 20_000,
+        "PerformanceScore": F.col("PerformanceScore").between(1, 5),
+        "Attrition": F.col("Attrition").isin("No", "Yes"),
+    }
+    broken = F.array_compact(F.array(*[F.when(~rules[c], F.lit(c)) for c in E.ALL_COLUMNS if c in rules]))
+    checked = E.raw_rows(spark, tables_dir).join(departments, F.col("Department") == F.col("_known"), "left") \
+        .select(*E.ALL_COLUMNS, broken.alias("violations"))
+    folder = new_work_dir(spark, "quarantine_invalid_records")
+    checked.where(F.size("violations") == 0).drop("violations").write.parquet(f"{folder}/accepted")
+    checked.where(F.size("violations") > 0).write.parquet(f"{folder}/quarantined")
+    return spark.read.schema(checked.schema).parquet(f"{folder}/quarantined")

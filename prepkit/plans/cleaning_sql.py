@@ -139,3 +139,25 @@ DISTINCT_CITY_SPELLINGS_SQL = "WITH " + RAW_ROWS_CTE + """,
 dedup AS (SELECT DISTINCT * FROM raw)
 SELECT City AS raw_city, """ + TITLE_CASE_EXPR.format(c="City") + """ AS clean_city, count(*)::BIGINT AS rows
 FROM dedup GROUP BY City"""
+
+_NEWEST = "(max({{'at': extracted_at, 'value': {c}}}) FILTER (WHERE {c} IS NOT NULL)).value AS {c}"
+
+CURRENT_EMPLOYEE_TABLE_SQL = "WITH " + RAW_ROWS_CTE + """,
+named AS (SELECT * REPLACE (""" + TITLE_CASE_EXPR.format(c="City") + """ AS City) FROM raw)
+SELECT EmployeeID, """ + ", ".join(_NEWEST.format(c=c) for c in (
+    "Age", "Gender", "Department", "City", "YearsExperience", "MonthlySalary", "PerformanceScore", "Attrition")) + """,
+       max(extracted_at) AS extracted_at
+FROM named GROUP BY EmployeeID"""
+
+QUARANTINE_INVALID_RECORDS_SQL = "WITH " + RAW_ROWS_CTE + """,
+checked AS (
+  SELECT *, list_filter([
+    CASE WHEN Age NOT BETWEEN 21 AND 59 OR Age <> floor(Age) THEN 'Age' END,
+    CASE WHEN Gender NOT IN ('Female', 'Male') THEN 'Gender' END,
+    CASE WHEN Department NOT IN (SELECT Department FROM department_offsets) THEN 'Department' END,
+    CASE WHEN YearsExperience NOT BETWEEN 0 AND 35 OR YearsExperience <> floor(YearsExperience) THEN 'YearsExperience' END,
+    CASE WHEN MonthlySalary < 20000 THEN 'MonthlySalary' END,
+    CASE WHEN PerformanceScore NOT BETWEEN 1 AND 5 THEN 'PerformanceScore' END,
+    CASE WHEN Attrition NOT IN ('No', 'Yes') THEN 'Attrition' END], lambda v: v IS NOT NULL) AS violations
+  FROM raw)
+SELECT * FROM checked WHERE len(violations) > 0"""

@@ -12,18 +12,20 @@ the iterative fits scan it many times.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prepkit.operators import encode as EN
 from prepkit.operators import evaluate as EV
 from prepkit.operators import knn as KNN
 from prepkit.operators import models as M
 from prepkit.operators import sampling as SP
 from prepkit.operators import scale as SC
 from prepkit.plans import employee as E
-from prepkit.plans.preparation import prepare, holdout_flags
+from prepkit.plans.preparation import INDICATORS, SCALARS, Prepared, encode, holdout_flags, prepare
 from prepkit.session import checkpoint_root, new_work_dir
 from prepkit.sources.sinks import write_json_report
 
@@ -43,12 +45,12 @@ DEFAULT_PARAMS = {
 
 @dataclass
 class TaskData:
-    """A split, scaled model-ready table and its feature list."""
+    """A split, scaled model-ready table and its features."""
 
-    table: DataFrame  # flat columns + is_test
-    features: list[str]
+    table: DataFrame  # scaled and encoded columns, is_test, and the clean row as ``clean``
+    inputs: list[str]  # columns with the features; the indicators are one array column
+    features: list[str]  # a name for each single feature
     label: str
-    ranges: dict
 
     @property
     def train(self) -> DataFrame:
@@ -64,28 +66,34 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _stratified(clean: DataFrame) -> DataFrame:
+    return SP.stratified_split(clean, E.LABEL, TEST_SIZE, SEED)
+
+
+def _plain(clean: DataFrame) -> DataFrame:
+    return SP.train_test_split(clean, TEST_SIZE, SEED)
+
+
+def _features(prep: Prepared, label: str) -> tuple[list[str], list[str]]:
+    return [c for c in SCALARS if c != label] + [INDICATORS], [c for c in prep.feature_columns if c != label]
+
+
 def _task(spark: SparkSession, tables_dir: str, label: str, scaled: list[str],
-          how: str) -> TaskData:
-    prep = prepare(spark, tables_dir, scaled=False)
-    flat = prep.flat()
-    features = [c for c in prep.feature_columns if c != label]
-    if how == "stratified":
-        split = SP.stratified_split(flat, label, TEST_SIZE, SEED)
-    elif how == "plain":
-        split = SP.train_test_split(flat, TEST_SIZE, SEED)
-    else:
-        split = holdout_flags(spark, tables_dir, flat)
-    split = _checkpointed(split)
-    ranges = SC.fit_minmax(split.where(~F.col("is_test")), scaled)
-    return TaskData(SC.apply_minmax(split, ranges), features, label, ranges)
+          split: Callable[[DataFrame], DataFrame]) -> TaskData:
+    run = E.clean_run(spark, tables_dir)
+    # Split before encoding: ten columns to hash, not one for each category.
+    rows = _checkpointed(split(run.clean).withColumn("clean", F.struct(*E.ALL_COLUMNS)))
+    prep = encode(run, rows, scaled=False)
+    ranges = SC.fit_minmax(rows.where(~F.col("is_test")), scaled)
+    return TaskData(SC.apply_minmax(prep.compact, ranges), *_features(prep, label), label)
 
 
-def classification_data(spark: SparkSession, tables_dir: str, held_out: str = "stratified") -> TaskData:
-    return _task(spark, tables_dir, E.LABEL, CLASSIFIER_SCALED, held_out)
+def classification_data(spark: SparkSession, tables_dir: str, split=_stratified) -> TaskData:
+    return _task(spark, tables_dir, E.LABEL, CLASSIFIER_SCALED, split)
 
 
 def regression_data(spark: SparkSession, tables_dir: str) -> TaskData:
-    return _task(spark, tables_dir, E.TARGET, REGRESSOR_SCALED, "plain")
+    return _task(spark, tables_dir, E.TARGET, REGRESSOR_SCALED, _plain)
 
 
 def catalog_params(spark: SparkSession, tables_dir: str) -> list[tuple[str, str, int, dict]]:
@@ -102,34 +110,30 @@ def catalog_params(spark: SparkSession, tables_dir: str) -> list[tuple[str, str,
 # ----------------------------------------------------------------- scoring
 
 
-def _order_cols(data: TaskData) -> list[str]:
-    return E.ROW_ID
-
-
 def score_logistic(data: TaskData, params: dict) -> tuple[DataFrame, object]:
-    model = M.fit_logistic(data.train, data.features, data.label, c=float(params.get("C", 1.0)),
+    model = M.fit_logistic(data.train, data.inputs, data.label, c=float(params.get("C", 1.0)),
                            max_iter=int(params.get("max_iter", 1000)))
-    scored = M.predict_proba(model, data.test, data.features)
+    scored = M.predict_proba(model, data.test, data.inputs)
     return scored, model
 
 
 def score_tree(data: TaskData, params: dict) -> tuple[DataFrame, object]:
-    model = M.fit_tree(data.train, data.features, data.label, int(params.get("max_depth", 5)),
-                       _order_cols(data), seed=SEED)
-    return M.predict(model, data.test, data.features, out="score"), model
+    model = M.fit_tree(data.train, data.inputs, data.label, int(params.get("max_depth", 5)),
+                       E.ROW_ID, seed=SEED)
+    return M.predict(model, data.test, data.inputs, out="score"), model
 
 
 def score_forest(data: TaskData, params: dict) -> tuple[DataFrame, object]:
-    model = M.fit_forest(data.train, data.features, data.label, int(params.get("n_trees", 200)),
-                         int(params.get("max_depth", 6)), _order_cols(data), seed=SEED)
-    return M.predict(model, data.test, data.features, out="score"), model
+    model = M.fit_forest(data.train, data.inputs, data.label, int(params.get("n_trees", 200)),
+                         int(params.get("max_depth", 6)), E.ROW_ID, seed=SEED)
+    return M.predict(model, data.test, data.inputs, out="score"), model
 
 
-def score_knn(data: TaskData, params: dict, exact: bool = True) -> tuple[DataFrame, None]:
-    num = [c for c in data.features if c in CLASSIFIER_SCALED]
-    cat = [c for c in data.features if c not in CLASSIFIER_SCALED]
+def score_knn(data: TaskData, params: dict, exact: bool = True, keep: list[str] | None = None) -> tuple[DataFrame, None]:
+    num = [c for c in data.inputs if c in CLASSIFIER_SCALED]
+    cat = [c for c in data.inputs if c not in CLASSIFIER_SCALED]
     out = KNN.knn_scores(data.train, data.test, E.ROW_ID, num, cat, data.label,
-                         k=int(params.get("k", 7)), exact=exact)
+                         k=int(params.get("k", 7)), exact=exact, keep=keep)
     return out, None
 
 
@@ -159,55 +163,58 @@ def random_forest_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def knn_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact 7-nearest-neighbour vote for the held-out employees of the score table."""
-    data = classification_data(spark, tables_dir, held_out="scores")
+    data = classification_data(spark, tables_dir, lambda clean: holdout_flags(spark, tables_dir, clean))
     return score_knn(data, DEFAULT_PARAMS["k_nearest_neighbors"])[0]
 
 
+def knn_classify_stratified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest-neighbour scores that :func:`classify_attrition` compares, with each test row's clean values."""
+    scored, _ = score_knn(classification_data(spark, tables_dir), DEFAULT_PARAMS["k_nearest_neighbors"], keep=["clean"])
+    return scored.select(*[f"clean.{c}" for c in E.ALL_COLUMNS if c != E.LABEL], "actual", "score", "predicted")
+
+
 def approx_knn_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grid-only 7-nearest-neighbour vote: no exhaustive pass for unproven rows."""
-    data = classification_data(spark, tables_dir, held_out="scores")
+    data = classification_data(spark, tables_dir, lambda clean: holdout_flags(spark, tables_dir, clean))
     return score_knn(data, DEFAULT_PARAMS["k_nearest_neighbors"], exact=False)[0]
 
 
 def decision_tree_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Depth-5 squared-error tree on the plain training rows; test predictions."""
     data = regression_data(spark, tables_dir)
-    model = M.fit_tree(data.train, data.features, data.label, 5, E.ROW_ID, seed=SEED)
-    pred = M.predict(model, data.test, data.features)
+    model = M.fit_tree(data.train, data.inputs, data.label, 5, E.ROW_ID, seed=SEED)
+    pred = M.predict(model, data.test, data.inputs)
     return pred.select(*E.ROW_ID, F.col(data.label).alias("actual"), F.col("prediction").alias("predicted"))
 
 
 def _whole_table(spark, tables_dir, label, scaled):
     prep = prepare(spark, tables_dir, scaled=False)
-    flat = prep.flat()
-    features = [c for c in prep.feature_columns if c != label]
-    return SC.minmax_scale(flat, scaled), features
+    return SC.minmax_scale(prep.compact, scaled), *_features(prep, label)
 
 
 def logistic_regression_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """L2 logistic regression (C = 1) on the whole scaled model-ready table."""
-    table, features = _whole_table(spark, tables_dir, E.LABEL, CLASSIFIER_SCALED)
-    model = M.fit_logistic(table, features, E.LABEL)
+    table, inputs, features = _whole_table(spark, tables_dir, E.LABEL, CLASSIFIER_SCALED)
+    model = M.fit_logistic(table, inputs, E.LABEL)
     return spark.createDataFrame(M.weights_rows(model, features), "feature string, weight double")
 
 
 def linear_regression_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordinary least squares of monthly salary on the whole model-ready table."""
-    table, features = _whole_table(spark, tables_dir, E.TARGET, REGRESSOR_SCALED)
-    model = M.fit_linear(table, features, E.TARGET)
+    table, inputs, features = _whole_table(spark, tables_dir, E.TARGET, REGRESSOR_SCALED)
+    model = M.fit_linear(table, inputs, E.TARGET)
     return spark.createDataFrame(M.weights_rows(model, features), "feature string, weight double")
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exactly ceil(0.2 n) model-ready rows flagged as test rows, seed 42."""
-    flat = prepare(spark, tables_dir, scaled=False).flat()
-    return SP.train_test_split(flat, TEST_SIZE, SEED).select(*E.ROW_ID, "is_test")
+    return _plain(E.clean_rows(spark, tables_dir)).select(*E.ROW_ID, "is_test")
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact test share kept in proportion within each attrition class, seed 42."""
-    flat = prepare(spark, tables_dir, scaled=False).flat()
-    return SP.stratified_split(flat, E.LABEL, TEST_SIZE, SEED).select(*E.ROW_ID, E.LABEL, "is_test")
+    clean = E.clean_rows(spark, tables_dir)
+    return EN.label_encode(_stratified(clean), EN.fit_categories(clean, [E.LABEL])).select(*E.ROW_ID, E.LABEL, "is_test")
 
 
 def sample_exact(spark: SparkSession, tables_dir: str, k: int = 1000) -> DataFrame:
@@ -237,14 +244,14 @@ def _regressor_predictions(spark, tables_dir, data, models):
     preds, fitted = [], {}
     for name, _, _, params in models:
         if name == "linear_regression":
-            model = M.fit_linear(data.train, data.features, data.label)
+            model = M.fit_linear(data.train, data.inputs, data.label)
         elif name == "decision_tree_regressor":
-            model = M.fit_tree(data.train, data.features, data.label, int(params.get("max_depth", 5)),
+            model = M.fit_tree(data.train, data.inputs, data.label, int(params.get("max_depth", 5)),
                                E.ROW_ID, seed=SEED)
         else:
             raise ValueError(f"unknown regressor {name}")
         fitted[name] = model
-        pred = M.predict(model, data.test, data.features)
+        pred = model.predict(data.test, data.inputs) if name == "linear_regression" else M.predict(model, data.test, data.inputs)
         preds.append(pred.select(F.lit(name).alias("model"), *E.ROW_ID,
                                  F.col(data.label).alias("actual"), F.col("prediction").alias("predicted")))
     out = preds[0]

@@ -18,14 +18,18 @@ from pyspark.sql import types as T
 from prepkit.operators import clean as C
 from prepkit.operators import encode as EN
 from prepkit.operators import scale as SC
+from prepkit.operators.models import numbers
 from prepkit.plans import employee as E
-from prepkit.session import new_work_dir
+from prepkit.session import new_work_dir, session_setting
 from prepkit.sources.sinks import read_csv, write_csv, write_json_report
 from prepkit.sources.tables import EMPLOYEE_SCHEMA
 
 PREPARED_ORDER = ["EmployeeID", "extracted_at", "Age", "Gender", "YearsExperience",
                   "MonthlySalary", "PerformanceScore", "Attrition", "Dept_indicators",
                   "City_indicators"]
+#: The scalar features, and the array column that holds the indicators.
+SCALARS = ["Age", "Gender", "YearsExperience", "MonthlySalary", "PerformanceScore", "Attrition"]
+INDICATORS = "indicators"
 
 
 @dataclass
@@ -52,22 +56,29 @@ class Prepared:
 
     @property
     def feature_columns(self) -> list[str]:
-        """Model-ready column names without key and load time (written order)."""
-        return ["Age", "Gender", "YearsExperience", "MonthlySalary", "PerformanceScore",
-                "Attrition"] + self.indicator_names
+        """Names of the written columns without key and load time, in order."""
+        return SCALARS + self.indicator_names
+
+    @property
+    def compact(self) -> DataFrame:
+        """``base`` with all indicators in one array column, so that no category's text becomes a column name."""
+        return self.base.withColumn(INDICATORS, F.concat(
+            *[EN.indicators(col, keys) for (col, _), (_, keys) in zip(E.ONE_HOT, self.specs)]))
 
     def flat(self) -> DataFrame:
-        """Written form: one INT column per indicator, computed from the source columns."""
-        cols = [F.col(c) for c in PREPARED_ORDER[:-2]]
-        for (col, _), (prefix, keys) in zip(E.ONE_HOT, self.specs):
-            cols += EN.indicator_exprs(col, prefix, keys)
-        return self.base.select(*cols)
+        """Written form: one INT column per indicator.  Names may differ in case only, so pick columns by position."""
+        return self.compact.select(*PREPARED_ORDER[:-2], *[
+            F.get(INDICATORS, F.lit(i)).alias(name) for i, name in enumerate(self.indicator_names)])
 
 
 def prepare(spark: SparkSession, tables_dir: str, scaled: bool) -> Prepared:
     """Clean, label-encode, one-hot encode and (optionally) scale the extract."""
     run = E.clean_run(spark, tables_dir)
-    clean = run.clean
+    return encode(run, run.clean, scaled)
+
+
+def encode(run: C.CleanRun, clean: DataFrame, scaled: bool) -> Prepared:
+    """Encode and (optionally) scale the clean rows of a run; other columns of ``clean`` are carried along."""
     cats = EN.fit_categories(clean, E.BINARY_COLUMNS + [c for c, _ in E.ONE_HOT])
     codes = {c: cats[c] for c in E.BINARY_COLUMNS}
     base = EN.label_encode(clean, codes)
@@ -80,12 +91,13 @@ def prepare(spark: SparkSession, tables_dir: str, scaled: bool) -> Prepared:
 
 
 def _flat_schema(prep: Prepared) -> T.StructType:
+    """Schema to read the written form by position; indicators are named by their place."""
     ptype = T.DoubleType() if prep.scaled else T.IntegerType()
     fields = [T.StructField("EmployeeID", T.LongType()), T.StructField("extracted_at", T.TimestampType()),
               T.StructField("Age", T.DoubleType()), T.StructField("Gender", T.IntegerType()),
               T.StructField("YearsExperience", T.DoubleType()), T.StructField("MonthlySalary", T.DoubleType()),
               T.StructField("PerformanceScore", ptype), T.StructField("Attrition", T.IntegerType())]
-    fields += [T.StructField(n, T.IntegerType()) for n in prep.indicator_names]
+    fields += [T.StructField(f"i{i}", T.IntegerType()) for i in range(len(prep.indicator_names))]
     return T.StructType(fields)
 
 
@@ -133,10 +145,14 @@ def _round_half_up(x: float, digits: int) -> float:
 def _write_prepared(spark: SparkSession, prep: Prepared, job: str) -> DataFrame:
     """Write the flat CSV and the metrics report; return the table read back."""
     out = new_work_dir(spark, job)
-    write_csv(prep.flat(), f"{out}/table")
+    with session_setting(spark, "spark.sql.caseSensitive", "true"):
+        write_csv(prep.flat(), f"{out}/table")
     write_json_report(metrics_report(spark, prep), f"{out}/metrics")
-    back = read_csv(spark, f"{out}/table", _flat_schema(prep), multiline=False)
-    return EN.rebuild_indicators(back, prep.specs).select(*PREPARED_ORDER)
+    back = read_csv(spark, f"{out}/table", _flat_schema(prep))
+    places = iter(back.columns[len(PREPARED_ORDER) - 2:])
+    maps = [EN.keyed(F.array(*[next(places) for _ in keys]), keys).alias(f"{prefix}_indicators")
+            for prefix, keys in prep.specs]
+    return back.select(*PREPARED_ORDER[:-2], *maps)
 
 
 def prepare_scaled_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,19 +230,18 @@ def minmax_scale_fit_on_train(spark: SparkSession, tables_dir: str) -> DataFrame
     return SC.apply_minmax(clean, ranges).select(*E.ROW_ID, "is_test", *E.NUMERIC_COLUMNS)
 
 
-def assemble(prep: Prepared, label: str, exclude: list[str]) -> DataFrame:
+def assemble(prep: Prepared, label: str) -> DataFrame:
     """(EmployeeID, extracted_at, label, features, feature_names) of a prepared table."""
-    flat = prep.flat()
-    names = [c for c in prep.feature_columns if c not in exclude and c != label]
-    feats = F.array(*[F.col(f"`{n}`").cast("double") for n in names])
-    return flat.select(*E.ROW_ID, F.col(label).alias("label"), feats.alias("features"),
-                       F.array(*[F.lit(n) for n in names]).alias("feature_names"))
+    names = [c for c in prep.feature_columns if c != label]
+    return prep.compact.select(
+        *E.ROW_ID, F.col(label).alias("label"), numbers(prep.compact, [c for c in SCALARS if c != label] + [INDICATORS])
+        .alias("features"), F.lit(names).alias("feature_names"))
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every model-ready column but key, load time and Attrition in one array."""
     prep = prepare(spark, tables_dir, scaled=False)
-    return assemble(prep, E.LABEL, [])
+    return assemble(prep, E.LABEL)
 
 
 def select_features(spark: SparkSession, tables_dir: str) -> DataFrame:

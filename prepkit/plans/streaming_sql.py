@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect): the batch answers the streaming jobs converge to."""
 
-from prepkit.plans.cleaning_sql import LOWERCASE_PRED, RAW_ROWS_CTE
+from prepkit.plans.cleaning_sql import LOWERCASE_PRED, RAW_ROWS_CTE, TITLE_CASE_EXPR
 
 STREAM_DEDUPLICATE_RECORDS_SQL = "WITH " + RAW_ROWS_CTE + " SELECT DISTINCT * FROM raw"
 
@@ -18,3 +18,8 @@ SELECT Department, count(*)::BIGINT AS rows, count(MonthlySalary)::BIGINT AS sal
        avg(MonthlySalary) AS mean_salary,
        avg(CASE WHEN Attrition = 'Yes' THEN 1.0e0 ELSE 0.0e0 END) AS attrition_rate
 FROM raw GROUP BY Department"""
+
+STREAM_ATTRITION_BY_CITY_SQL = "WITH " + RAW_ROWS_CTE + """
+SELECT """ + TITLE_CASE_EXPR.format(c="City") + """ AS City, count(*)::BIGINT AS rows,
+       avg(CASE WHEN Attrition = 'Yes' THEN 1.0e0 ELSE 0.0e0 END) AS attrition_rate
+FROM raw GROUP BY 1"""

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,13 +39,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables, snapshots and streaming state below it,
-    so every executor can reach them and they survive executor loss.
+    so every executor can reach them and they survive executor loss.  A local
+    session without the setting gets a temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         sc_dir = spark.sparkContext.getCheckpointDir()
         if sc_dir:
             root = sc_dir
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="prepkit-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
@@ -52,6 +58,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str):
+    """Set a session setting for the actions inside the block only."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run of a job."""
     root = checkpoint_root(spark).rstrip("/")

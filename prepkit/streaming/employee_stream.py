@@ -25,19 +25,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from prepkit.functions.text import is_lowercase
-from prepkit.session import new_work_dir, table_path
+from prepkit.functions.text import is_lowercase, normalize_text
+from prepkit.session import new_work_dir, session_setting, table_path
 from prepkit.sources.tables import EMPLOYEE_SCHEMA, NUMERIC_MISSING_COLUMNS, nan_to_null
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
-    """Keep large streaming state in RocksDB (on local disk, checkpointed) unless configured."""
+def _large_state(spark: SparkSession):
+    """Keeps streaming state in RocksDB (on local disk, checkpointed) inside the block, unless configured otherwise."""
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
-    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB)
+    default = current is None or current.endswith("HDFSBackedStateStoreProvider")
+    return session_setting(spark, key, ROCKSDB if default else current)
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -74,10 +74,10 @@ def run_to_end(writer, checkpoint: str) -> None:
 
 def deduplicate_stream(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
     """Append each distinct row once to ``<work_dir>/sink``; returns the sink table."""
-    _use_rocksdb(spark)
     writer = (stream.dropDuplicates().writeStream.format("parquet")
                     .option("path", f"{work_dir}/sink").outputMode("append"))
-    run_to_end(writer, f"{work_dir}/checkpoint")
+    with _large_state(spark):
+        run_to_end(writer, f"{work_dir}/checkpoint")
     return spark.read.schema(stream.schema).parquet(f"{work_dir}/sink")
 
 
@@ -97,9 +97,9 @@ def latest_per_group(spark: SparkSession, path: str, keys: list[str]) -> DataFra
 
 def aggregate_stream(spark: SparkSession, grouped: DataFrame, keys: list[str], work_dir: str) -> DataFrame:
     """Run an aggregating stream in update mode into a batch-id keyed sink."""
-    _use_rocksdb(spark)
     writer = grouped.writeStream.outputMode("update").foreachBatch(_batch_sink(f"{work_dir}/sink"))
-    run_to_end(writer, f"{work_dir}/checkpoint")
+    with _large_state(spark):
+        run_to_end(writer, f"{work_dir}/checkpoint")
     return latest_per_group(spark, f"{work_dir}/sink", keys)
 
 
@@ -141,3 +141,12 @@ def stream_department_summary(spark: SparkSession, tables_dir: str, work_dir: st
         "Department", "rows", "salary_rows",
         F.try_divide(F.col("salary_sum"), F.col("salary_rows").cast("double")).alias("mean_salary"),
         (F.col("yes_rows") / F.col("rows")).alias("attrition_rate"))
+
+
+def stream_attrition_by_city(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Running record count and attrition rate per city, its spellings taken together."""
+    work_dir = work_dir or new_work_dir(spark, "stream_attrition_by_city")
+    grouped = employee_stream(spark, tables_dir).groupBy(normalize_text("City").alias("City")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("Attrition") == "Yes").alias("yes_rows"))
+    return aggregate_stream(spark, grouped, ["City"], work_dir).select(
+        "City", "rows", (F.col("yes_rows") / F.col("rows")).alias("attrition_rate"))

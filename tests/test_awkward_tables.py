@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from prepkit.operators import encode, sampling, synth
-from prepkit.plans import approximate, preparation, profiling
+from prepkit.plans import approximate, modeling, preparation, profiling
 from prepkit.sources.tables import EMPLOYEE_SCHEMA
 
 
@@ -38,6 +38,20 @@ def test_csv_snapshot_keeps_text(spark, extract):
     assert Counter(got) == Counter(spark.read.parquet(f"{folder}/employee_records.parquet").collect())
 
 
+def test_prepared_tables_keep_awkward_category_names(spark, extract):
+    cities = ["St. Albans", "Line\nBreak", "Quo\"Te", "A,B", "Oslo"] * 6
+    rows = [employee(i, 1 + i % 9, city, 20.0 + i % 13) for i, city in enumerate(cities)]
+    rows = [(*r[:3], ("Sales", "sales", "HR")[r[0] % 3], *r[4:8], ("No", "Yes")[r[0] % 2], r[9]) for r in rows]
+    folder = extract(rows)
+    for job in (preparation.prepare_scaled_employees, preparation.prepare_model_ready_employees):
+        first = job is preparation.prepare_model_ready_employees
+        for r in job(spark, folder).collect():
+            city, department = cities[r["EmployeeID"]], rows[r["EmployeeID"]][3]
+            assert {k for k, v in r["City_indicators"].items() if v} == {city} - ({"A,B"} if first else set())
+            assert {k for k, v in r["Dept_indicators"].items() if v} == {department} - ({"HR"} if first else set())
+    assert modeling.knn_classify_stratified(spark, folder).count() == 6
+
+
 def test_quantiles_of_an_empty_table_are_null(spark, extract):
     got = approximate.approx_salary_quantiles(spark, extract([])).collect()
     assert [r["value"] for r in got] == [None] * 7

@@ -47,6 +47,20 @@ def test_linear_matches_lstsq(spark):
     assert np.allclose(np.append(model.coefficients.toArray(), model.intercept), sol, rtol=1e-8, atol=1e-8)
 
 
+def test_linear_takes_the_smallest_weights_of_dependent_columns(spark):
+    df = spark.range(40).select((F.col("id") / 39).alias("x"), (F.col("id") * 2 / 39).alias("twice"),
+                                (F.col("id") * 3 / 39 + 7).alias("t"))
+    model = M.fit_linear(df, ["x", "twice"], "t")
+    assert np.allclose(np.append(model.coefficients.toArray(), model.intercept), [0.6, 1.2, 7.0])
+    assert model.predict(df, ["x", "twice"]).where(F.abs(F.col("prediction") - F.col("t")) > 1e-9).count() == 0
+
+
+def test_tree_tries_the_middle_between_any_neighbouring_values(spark):
+    df = spark.range(5000).select("id", F.col("id").cast("double").alias("x"), (F.col("id") > 4321).cast("int").alias("y"))
+    model = M.fit_tree(df, ["x"], "y", 1, ["id"])
+    assert M.predict(model, df, ["x"]).where("prediction <> y").count() == 0
+
+
 def test_tree_scores_keep_sibling_leaves(spark):
     rows = [(0.0, 0)] * 30 + [(1.0, 0)] * 20 + [(1.0, 1)] * 10
     df = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(rows)], "id bigint, x double, y int")
@@ -92,6 +106,13 @@ def test_knn_matches_brute_force(spark, n_train):
     assert got == pytest.approx(_brute_knn(train, test, 7))
 
 
+def test_knn_scores_each_of_the_test_rows_that_share_an_id(spark):
+    train = spark.createDataFrame([(i, float(i), 0, int(i >= 5)) for i in range(10)], "id bigint, a double, c int, y int")
+    test = spark.createDataFrame([(7, 0.0, 0, 0), (7, 9.0, 0, 1)], train.schema)
+    got = KNN.knn_scores(train, test, ["id"], ["a"], ["c"], "y", k=3)
+    assert sorted((r.id, r.actual, r.score) for r in got.collect()) == [(7, 0, 0.0), (7, 1, 1.0)]
+
+
 def test_splits_are_exact_and_stable(spark):
     df = spark.range(1003).select(F.col("id"), (F.col("id") % 5 == 0).cast("int").alias("label"))
     a = SP.stratified_split(df, "label", 0.2, 42)
