@@ -49,6 +49,9 @@ _FURNITURE_NAMES = set(
     "copyright disqus footer login masthead menu modal nav navbar navigation newsletter notice notices pagination pager popup "
     "promo promotion recommended related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 _ARTICLE_TAGS = {"article", "main"}
+#: A site's pages are dealt out in parts of SITE_PAGES pages, or of one SITE_SHARES-th of all pages if that is more.
+SITE_PAGES = 1_000
+SITE_SHARES = 10_000
 
 
 class _Element:
@@ -179,6 +182,12 @@ def site_of(url: Column) -> Column:
     return F.regexp_extract(F.lower(F.coalesce(url, F.lit(""))), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1)
 
 
+def large_sites(pages: DataFrame) -> DataFrame:
+    """(site, parts): sites whose pages are too many for one task, at most SITE_SHARES of them."""
+    part = max(pages.count() / SITE_SHARES, SITE_PAGES)
+    return pages.groupBy("site").agg(F.ceil(F.count("*") / part).cast("int").alias("parts")).where(F.col("parts") > 1)
+
+
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``id_col``, ``url_col`` and ``text`` of every page: its article's blocks, one per line.
 
@@ -188,7 +197,12 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), site_of(F.col(url_col)).alias("site"),
                         F.col(html_col).alias("html"))
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.join(furniture_nodes(rows.select("site", "html")), "site", "left").select("id", "url", "html", "nodes") \
+    large = large_sites(rows)
+    parts = F.coalesce("parts", F.lit(1))
+    furniture = furniture_nodes(rows.select("site", "html")).join(F.broadcast(large), "site", "left") \
+        .select("site", "nodes", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    dealt = rows.join(F.broadcast(large), "site", "left").withColumn("part", F.pmod(F.hash("id", "url"), parts))
+    return dealt.join(furniture, ["site", "part"], "left").select("id", "url", "html", "nodes") \
         .mapInArrow(_main_texts, f"id {id_type}, url string, text string") \
         .withColumnsRenamed({"id": id_col, "url": url_col})
 

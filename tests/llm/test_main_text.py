@@ -42,3 +42,14 @@ def test_site_style_tree_removes_unmarked_furniture(spark, tmp_path):
     assert got[205, "https://copies.example.org/"]["text"] == "The same"
     spark.createDataFrame([], "page_id long, url string, html string").write.mode("overwrite").parquet(str(tmp_path / "pages.parquet"))
     assert main_text.page_texts(spark, str(tmp_path)).count() == 0
+
+
+def test_a_large_site_is_cleaned_like_a_small_one(spark, monkeypatch):
+    def pages():
+        rows = [(i, "https://large.example/" + str(i), f"<div class=bar>Our offers</div><p>Story number {i} of the day</p>")
+                for i in range(40)]
+        return {r.page_id: r.text for r in main_text.extract_main_text(
+            spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    whole = pages()
+    monkeypatch.setattr(main_text, "SITE_PAGES", 3)
+    assert pages() == whole == {i: f"Story number {i} of the day" for i in range(40)}
