@@ -24,6 +24,7 @@ from prepkit.operators import knn as KNN
 from prepkit.operators import models as M
 from prepkit.operators import sampling as SP
 from prepkit.operators import scale as SC
+from prepkit.operators import trees as TR
 from prepkit.plans import employee as E
 from prepkit.plans.preparation import INDICATORS, SCALARS, Prepared, encode, holdout_flags, prepare
 from prepkit.session import checkpoint_root, new_work_dir
@@ -118,15 +119,14 @@ def score_logistic(data: TaskData, params: dict) -> tuple[DataFrame, object]:
 
 
 def score_tree(data: TaskData, params: dict) -> tuple[DataFrame, object]:
-    model = M.fit_tree(data.train, data.inputs, data.label, int(params.get("max_depth", 5)),
-                       E.ROW_ID, seed=SEED)
-    return M.predict(model, data.test, data.inputs, out="score"), model
+    model = TR.fit_tree(data.train, data.inputs, data.label, int(params.get("max_depth", 5)))
+    return model.predict(data.test, "score"), model
 
 
 def score_forest(data: TaskData, params: dict) -> tuple[DataFrame, object]:
-    model = M.fit_forest(data.train, data.inputs, data.label, int(params.get("n_trees", 200)),
-                         int(params.get("max_depth", 6)), E.ROW_ID, seed=SEED)
-    return M.predict(model, data.test, data.inputs, out="score"), model
+    model = TR.fit_forest(data.train, data.inputs, data.label, int(params.get("n_trees", 200)),
+                          int(params.get("max_depth", 6)), seed=SEED)
+    return model.predict(data.test, "score"), model
 
 
 def score_knn(data: TaskData, params: dict, exact: bool = True, keep: list[str] | None = None) -> tuple[DataFrame, None]:
@@ -182,8 +182,7 @@ def approx_knn_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decision_tree_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Depth-5 squared-error tree on the plain training rows; test predictions."""
     data = regression_data(spark, tables_dir)
-    model = M.fit_tree(data.train, data.inputs, data.label, 5, E.ROW_ID, seed=SEED)
-    pred = M.predict(model, data.test, data.inputs)
+    pred = TR.fit_tree(data.train, data.inputs, data.label, 5).predict(data.test)
     return pred.select(*E.ROW_ID, F.col(data.label).alias("actual"), F.col("prediction").alias("predicted"))
 
 
@@ -246,12 +245,11 @@ def _regressor_predictions(spark, tables_dir, data, models):
         if name == "linear_regression":
             model = M.fit_linear(data.train, data.inputs, data.label)
         elif name == "decision_tree_regressor":
-            model = M.fit_tree(data.train, data.inputs, data.label, int(params.get("max_depth", 5)),
-                               E.ROW_ID, seed=SEED)
+            model = TR.fit_tree(data.train, data.inputs, data.label, int(params.get("max_depth", 5)))
         else:
             raise ValueError(f"unknown regressor {name}")
         fitted[name] = model
-        pred = model.predict(data.test, data.inputs) if name == "linear_regression" else M.predict(model, data.test, data.inputs)
+        pred = model.predict(data.test, data.inputs) if name == "linear_regression" else model.predict(data.test)
         preds.append(pred.select(F.lit(name).alias("model"), *E.ROW_ID,
                                  F.col(data.label).alias("actual"), F.col("prediction").alias("predicted")))
     out = preds[0]
@@ -307,7 +305,8 @@ def classify_attrition(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_work_dir(spark, "classify_attrition")
     write_json_report(result, f"{out}/comparison")
     if "random_forest" in fitted and fitted["random_forest"] is not None:
-        imp = sorted(M.importance_rows(fitted["random_forest"], data.features), key=lambda r: (-r[1], r[0]))[:8]
+        shares = fitted["random_forest"].importances().tolist()
+        imp = sorted(zip(data.features, shares), key=lambda r: (-r[1], r[0]))[:8]
         write_json_report(spark.createDataFrame([(i + 1, f, round(w, 3)) for i, (f, w) in enumerate(imp)],
                                                 "rank int, feature string, importance double"),
                           f"{out}/forest_importances")

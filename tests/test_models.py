@@ -8,6 +8,7 @@ from prepkit.operators import knn as KNN
 from prepkit.operators import models as M
 from prepkit.operators import sampling as SP
 from prepkit.operators import synth as SY
+from prepkit.operators import trees as TR
 
 
 def _table(spark, n=400, seed=1):
@@ -57,26 +58,26 @@ def test_linear_takes_the_smallest_weights_of_dependent_columns(spark):
 
 def test_tree_tries_the_middle_between_any_neighbouring_values(spark):
     df = spark.range(5000).select("id", F.col("id").cast("double").alias("x"), (F.col("id") > 4321).cast("int").alias("y"))
-    model = M.fit_tree(df, ["x"], "y", 1, ["id"])
-    assert M.predict(model, df, ["x"]).where("prediction <> y").count() == 0
+    model = TR.fit_tree(df, ["x"], "y", 1)
+    assert model.predict(df).where("prediction <> y").count() == 0
 
 
 def test_tree_scores_keep_sibling_leaves(spark):
     rows = [(0.0, 0)] * 30 + [(1.0, 0)] * 20 + [(1.0, 1)] * 10
     df = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(rows)], "id bigint, x double, y int")
-    model = M.fit_tree(df, ["x"], "y", 5, ["id"])
-    scores = sorted({r.prediction for r in M.predict(model, df, ["x"]).collect()})
+    model = TR.fit_tree(df, ["x"], "y", 5)
+    scores = sorted({r.prediction for r in model.predict(df).collect()})
     assert scores == pytest.approx([0.0, 1 / 3])
 
 
 def test_forest_importances_sum_to_one_and_repeat(spark):
     df, *_ = _table(spark, n=300)
-    m1 = M.fit_forest(df, ["x1", "x2", "c1", "c2"], "y", 20, 4, ["id"], seed=42)
-    m2 = M.fit_forest(df.repartition(3), ["x1", "x2", "c1", "c2"], "y", 20, 4, ["id"], seed=42)
-    imp = m1.featureImportances.toArray()
+    m1 = TR.fit_forest(df, ["x1", "x2", "c1", "c2"], "y", 20, 4, seed=42)
+    m2 = TR.fit_forest(df.repartition(3), ["x1", "x2", "c1", "c2"], "y", 20, 4, seed=42)
+    imp = m1.importances()
     assert imp.min() >= 0 and imp.sum() == pytest.approx(1.0)
-    p1 = sorted(r.prediction for r in M.predict(m1, df, ["x1", "x2", "c1", "c2"]).collect())
-    p2 = sorted(r.prediction for r in M.predict(m2, df, ["x1", "x2", "c1", "c2"]).collect())
+    p1 = sorted(r.prediction for r in m1.predict(df).collect())
+    p2 = sorted(r.prediction for r in m2.predict(df).collect())
     assert p1 == p2
 
 
