@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from prepkit.functions.hashing import column
 from prepkit.session import checkpoint_root
 
 RANGE = "_range"
@@ -39,3 +40,17 @@ def running_sums(ranged: DataFrame, groups: list[str], order: str, sums: list[st
         f"{c}_before": F.coalesce(F.sum(c).over(so_far), F.lit(0)) for c in sums})
     return summed.join(carried, [RANGE, *groups]).withColumns({"following": F.coalesce("following", "_next")} | {
         f"{c}_before": F.col(f"{c}_before") + F.col(f"_{c}") for c in sums}).drop("_next", *[f"_{c}" for c in sums])
+
+
+def with_rank(df: DataFrame, groups: list[str], order: list[str], out: str) -> DataFrame:
+    """Adds each row's place in its group by ``order``, from 0.
+
+    Rows that ``order`` doesn't tell apart follow each other in any order, so even a group of equal rows is dealt to
+    many tasks.
+    """
+    checkpoint_root(df.sparkSession)
+    place = F.struct(*[column(c) for c in order], F.monotonically_increasing_id())
+    # Written first, so that a row keeps its number if a task is repeated.
+    placed = df.withColumns({"_place": place, "_one": F.lit(1)}).checkpoint()
+    summed = running_sums(in_ranges(placed, groups, "_place"), groups, "_place", ["_one"])
+    return summed.withColumn(out, F.col("_one_before")).drop("_place", "_one", "_one_before", "following", RANGE)
