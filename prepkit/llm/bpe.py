@@ -209,20 +209,21 @@ class Decoder:
     """Turns ids back into text; needs the tokens only."""
 
     def __init__(self, content: bytes):
-        self.token_bytes = {rank: token for token, rank in parse_ranks(content).items()}.__getitem__
+        tokens = {rank: token for token, rank in parse_ranks(content).items()}
+        self.token_bytes = np.array([tokens.get(i, b"") for i in range(max(tokens) + 1)], object)
 
     def decode(self, packed: bytes, chunk: int = 1 << 16) -> str:
-        return "".join(self.stream(np.frombuffer(packed[i:i + 4 * chunk], "<u4").tolist()
+        return "".join(self.stream(np.frombuffer(packed[i:i + 4 * chunk], "<u4")
                                    for i in range(0, len(packed), 4 * chunk)))
 
-    def stream(self, batches: Iterable[list[int]]) -> Iterator[str]:
+    def stream(self, batches: Iterable[np.ndarray | list[int]]) -> Iterator[str]:
         """Text of each batch of ids as soon as it is certain; incomplete characters wait.
 
         Bytes that can't be UTF-8 become the replacement character.
         """
         machine = codecs.getincrementaldecoder("utf-8")("replace")
         for ids in batches:
-            yield machine.decode(b"".join(map(self.token_bytes, ids)))
+            yield machine.decode(b"".join(self.token_bytes[np.asarray(ids, np.int64)].tolist()))
         yield machine.decode(b"", final=True)
 
 
@@ -277,7 +278,12 @@ class Tokenizer:
         def decode(ids: pd.Series) -> pd.Series:
             return ids.map(_decoder(ranks.value).decode, na_action="ignore")
 
-        self._encode, self._decode = encode, decode
+        @F.pandas_udf("ids binary, text string")
+        def round_trip(texts: pd.Series) -> pd.DataFrame:
+            ids = texts.map(_encoder(ranks.value).encode)
+            return pd.DataFrame({"ids": ids, "text": ids.map(_decoder(ranks.value).decode)})
+
+        self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def with_ids(self, df: DataFrame, text_col: str, ids_col: str) -> DataFrame:
         """Adds the token ids of each whole text, packed as little-endian unsigned 32-bit integers.
@@ -290,6 +296,10 @@ class Tokenizer:
         """Adds the text that packed ids stand for; NULL ids give NULL."""
         return df.withColumn(text_col, self._decode(F.col(ids_col)))
 
+    def with_round_trip(self, df: DataFrame, text_col: str, out: str) -> DataFrame:
+        """Adds a struct of the ids of each text and the text decoded from them, with no text encoded twice."""
+        return df.withColumn(out, self._round_trip(F.col(text_col)))
+
 
 def _tokenizer(spark: SparkSession, tokenizer_dir: str | None) -> Tokenizer:
     return Tokenizer(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
@@ -305,7 +315,7 @@ def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | Non
     """Token count and digests of the ids and of the decoded text, for every document."""
     tokenizer = _tokenizer(spark, tokenizer_dir)
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
-    coded = tokenizer.with_text(tokenizer.with_ids(docs, "text", "ids"), "ids", "decoded")
-    return coded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
-                        F.sha2(F.col("ids"), 256).alias("ids_sha256"),
-                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    coded = tokenizer.with_round_trip(docs, "text", "coded")
+    return coded.select("doc_id", (F.length("coded.ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2(F.col("coded.ids"), 256).alias("ids_sha256"),
+                        F.sha2(F.col("coded.text").cast("binary"), 256).alias("decoded_sha256"))

@@ -63,3 +63,10 @@ def test_digests_and_clashing_columns(spark, tmp_path, expected):
     assert tokenized.columns == [*docs.columns, "token_ids", "n_tokens"]
     assert {r["doc_id"]: r["n_tokens"] for r in tokenized.collect()} == {i: r["n_tokens"] for i, r in got.items()}
     assert bpe.tokenize(docs.limit(0)).count() == 0
+
+
+def test_each_text_is_encoded_once(spark, tmp_path, capsys):
+    spark.createDataFrame([(1, "a b")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    bpe.token_digests(spark, str(tmp_path)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("EvalPython") == plan.count("round_trip(") == 1
