@@ -1,87 +1,101 @@
 """Synthetic columns and fault injection, as distributed jobs.
 
 Every random choice is a hash of a seed and the row's values, so results
-are reproducible whatever the partitioning.  "Exactly k rows" uses the
-bucketed exact selection of :mod:`prepkit.operators.sampling`, one seed per
-column so the choices are independent; rows must be distinct (the inputs
-here are deduplicated tables).
+are reproducible whatever the partitioning.  Faults hit the rows with the
+smallest draws, one seed per column so the choices are independent; equal
+rows are numbered first, so that each has its own draw.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prepkit.functions.hashing import column, normal01, row_hash, uniform01
-from prepkit.operators.sampling import BUCKET_BITS, _SIGN
+from prepkit.functions.hashing import normal01, row_hash, uniform01
+from prepkit.operators.running import with_rank
 
 
-def _lit_of(value, dtype):
-    return F.lit(value).cast(dtype) if value is None else F.lit(value).cast(dtype)
+#: Bits of the draws that one pass tells apart; it brings back a count for each of their values at most.
+PASS_BITS = 16
+_SIGN = -(2 ** 63)
 
 
-def pick_flag(df: DataFrame, k: int, seed, cols: list[str] | None = None):
-    """A boolean column that is true on exactly min(k, n) distinct rows.
+def number_copies(df: DataFrame, out: str = "__copy") -> DataFrame:
+    """Adds a number from 0 that tells equal rows apart, so that each can have a draw of its own.
 
-    Rows are ordered by (hash, values); the k-th key is found through
-    bucket counts and a window over one bucket, and the flag compares each
-    row's key with it, so applying it needs no join or union.
+    Only rows that repeat are sorted, across tasks if they are many.
     """
-    cols = cols or df.columns
-    key = F.struct(row_hash(seed, *cols).alias("h"), *[F.col(c) for c in cols])
-    if k <= 0:
-        return F.lit(False)
-    h = row_hash(seed, *cols)
-    bucket = F.shiftrightunsigned(h.bitwiseXOR(F.lit(_SIGN)), 64 - BUCKET_BITS).cast("int")
-    counts = df.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c"))
-    w = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.withColumn("end", F.sum("c").over(w))
-    total = df.count()
-    k = min(k, total)
-    thr = cum.where((F.col("end") - F.col("c") < k) & (F.col("end") >= k)).collect()[0]
-    rem = k - (thr["end"] - thr["c"])
-    edge = df.where(bucket == thr["b"]).select(key.alias("k"))
-    kth = edge.withColumn("rn", F.row_number().over(Window.orderBy("k"))).where(F.col("rn") == rem) \
-              .select("k.*").collect()[0]
-    types = {f.name: f.dataType for f in df.schema.fields}
-    lit = F.struct(F.lit(kth["h"]).cast("bigint").alias("h"),
-                   *[_lit_of(kth[c], types[c]).alias(c) for c in cols])
-    return key <= lit
-
-
-def _number_copies(df: DataFrame) -> DataFrame:
-    """Adds ``__copy``, which tells equal rows apart; copies are interchangeable, so any numbering will do."""
-    same = Window.partitionBy(*[column(c) for c in df.columns])
-    return df.withColumn("__copy", F.row_number().over(same.orderBy(F.lit(0))))
+    hashed = df.withColumn("__row", row_hash("copies", *df.columns))
+    repeated = hashed.groupBy("__row").count().where("count > 1").select("__row", F.lit(True).alias("__repeated"))
+    marked = hashed.join(repeated, "__row", "left")
+    single = marked.where("__repeated is null").withColumn(out, F.lit(0).cast("long"))
+    several = with_rank(marked.where("__repeated"), ["__row"], ["__row"], out)
+    return single.unionByName(several).drop("__row", "__repeated")
+
+
+def pick_flags(df: DataFrame, k: int, seeds: dict[str, str]) -> dict[str, Column]:
+    """For each name a condition that holds for exactly min(k, n) rows, those with the smallest draws of its seed.
+
+    Rows must be distinct.  Every pass over ``df`` counts the draws of all seeds by their next bits and so narrows
+    down each k-th draw; conditions then compare a row's draw with it.
+    """
+    draws = {name: row_hash(seed, *df.columns) for name, seed in seeds.items()}
+    # Per name: the bits known so far, and how many of the rows that begin with them are to be taken.
+    known, rest = {name: 0 for name in draws}, {name: k for name in draws}
+    found: dict[str, Column] = {}
+    for low in range(64 - PASS_BITS, -1, -PASS_BITS):
+        open_ = [name for name in draws if name not in found]
+        if not open_ or k <= 0:
+            break
+        parts = []
+        for name in open_:
+            place = draws[name].bitwiseXOR(F.lit(_SIGN))  # So that the smallest draw has the smallest bits.
+            mine = F.shiftrightunsigned(F.shiftrightunsigned(place, low), PASS_BITS) == known[name]
+            parts.append(F.when(mine, F.struct(F.lit(name).alias("name"), F.shiftrightunsigned(place, low).alias("bits"))))
+        counts = df.select(F.explode(F.array_compact(F.array(*parts))).alias("part")).groupBy("part.name", "part.bits").count()
+        rows = sorted(counts.collect(), key=lambda r: (r["bits"] < 0, r["bits"]))
+        for name in open_:
+            for r in (r for r in rows if r["name"] == name):
+                known[name] = r["bits"]
+                if rest[name] <= r["count"]:
+                    break
+                rest[name] -= r["count"]
+            else:
+                found[name] = F.lit(True)  # Fewer rows than asked for.
+                continue
+            if rest[name] == r["count"] or low == 0:
+                last = ((r["bits"] + 1 << low) - 1) % 2 ** 64
+                last = last - 2 ** 64 if last >= 2 ** 63 else last
+                found[name] = draws[name] <= F.lit(last ^ _SIGN).cast("long")
+    return {name: found.get(name, F.lit(False)) for name in draws}
 
 
 def inject_nulls(df: DataFrame, cols: list[str], fraction: float, seed) -> DataFrame:
     """Blank exactly floor(fraction * n) cells of each column, chosen independently."""
-    df = _number_copies(df)
-    k = int(df.count() * fraction)
-    flags = {c: pick_flag(df, k, f"{seed}:null:{c}") for c in cols}
+    df = number_copies(df)
+    flags = pick_flags(df, int(df.count() * fraction), {c: f"{seed}:null:{c}" for c in cols})
     return df.withColumns({c: F.when(flags[c], F.lit(None).cast(df.schema[c].dataType)).otherwise(F.col(c))
                            for c in cols}).drop("__copy")
 
 
 def inject_case_noise(df: DataFrame, col: str, k: int, seed) -> DataFrame:
     """Lower-case the text of exactly k rows."""
-    df = _number_copies(df)
-    flag = pick_flag(df, k, f"{seed}:case:{col}")
+    df = number_copies(df)
+    flag = pick_flags(df, k, {col: f"{seed}:case:{col}"})[col]
     return df.withColumn(col, F.when(flag, F.lower(col)).otherwise(F.col(col))).drop("__copy")
 
 
 def inject_duplicates(df: DataFrame, k: int, seed) -> DataFrame:
     """Append one exact copy of each of k rows."""
-    df = _number_copies(df)
-    flag = pick_flag(df, k, f"{seed}:dup")
+    df = number_copies(df)
+    flag = pick_flags(df, k, {"copied": f"{seed}:dup"})["copied"]
     return df.unionByName(df.where(flag)).drop("__copy")
 
 
 def inject_outliers(df: DataFrame, col: str, k: int, factor: float, seed) -> DataFrame:
     """Multiply the value of exactly k rows by ``factor``; NULL stays NULL."""
-    df = _number_copies(df)
-    flag = pick_flag(df, k, f"{seed}:outlier:{col}")
+    df = number_copies(df)
+    flag = pick_flags(df, k, {col: f"{seed}:outlier:{col}"})[col]
     return df.withColumn(col, F.when(flag, F.col(col) * F.lit(factor)).otherwise(F.col(col))).drop("__copy")
 
 

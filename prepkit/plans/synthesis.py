@@ -43,22 +43,28 @@ def inject_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def add_linear_target(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Salary re-drawn as 32000 + 950 exp + 2200 score + offset + N(0, 4000), floor 20000."""
-    clean = E.clean_rows(spark, tables_dir)
+    """Salary re-drawn as 32000 + 950 exp + 2200 score + offset + N(0, 4000), floor 20000.
+
+    Equal rows have noise of their own each.
+    """
+    clean = SY.number_copies(E.clean_rows(spark, tables_dir), "__copy")
     offsets = E.table(spark, tables_dir, "department_offsets")
     with_off = lookup(clean, "Department", offsets, "Department", "salary_offset", out="__offset")
     out = SY.add_linear_target(with_off, "MonthlySalary", 32000.0,
                                {"YearsExperience": 950.0, "PerformanceScore": 2200.0}, 4000.0, 20000.0,
-                               SEED, E.ALL_COLUMNS, offset_col="__offset")
+                               SEED, [*E.ALL_COLUMNS, "__copy"], offset_col="__offset")
     return out.select(*E.ALL_COLUMNS)
 
 
 def add_logistic_label(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Attrition re-drawn with log-odds -1.3 - 0.65 (score - 3) - 0.09 (exp - 8) + N(0, 0.65)."""
-    clean = E.clean_rows(spark, tables_dir)
+    """Attrition re-drawn with log-odds -1.3 - 0.65 (score - 3) - 0.09 (exp - 8) + N(0, 0.65).
+
+    Equal rows have draws of their own each.
+    """
+    clean = SY.number_copies(E.clean_rows(spark, tables_dir), "__copy")
     base = clean.withColumn("__s", F.col("PerformanceScore") - 3).withColumn("__e", F.col("YearsExperience") - 8)
     out = SY.add_logistic_label(base, "Attrition", -1.3, {"__s": -0.65, "__e": -0.09}, 0.65, SEED,
-                                E.ALL_COLUMNS)
+                                [*E.ALL_COLUMNS, "__copy"])
     return out.select(*E.ALL_COLUMNS)
 
 
