@@ -3,21 +3,15 @@
 ``F.percentile`` is exact but merges every distinct value into one buffer
 per group, which does not survive billions of distinct doubles, while
 ``percentile_approx`` is bounded but only approximate.  This operator uses
-both, in two passes:
-
-1. one aggregate gives each column's non-null count ``n`` and approximate
-   quantiles slightly below and above every target probability, which
-   bracket the two ranks ``floor((n - 1) p)`` and ``floor((n - 1) p) + 1``
-   that linear interpolation at position ``(n - 1) p`` needs;
-2. one scan counts, per bracket, the values below it (partially aggregated
-   on the map side, so it costs one row per task) and groups the values
-   inside it by value; a window over the few values inside each bracket
-   turns the counts into ranks and picks the two values at the target
-   ranks.
-
-Only the final values reach the driver.  When a bracket misses its ranks
-(the approximation guarantee failed), that bracket is retried with the
-whole value range, so the answer is always exact.
+the second to get the answer of the first.  Linear interpolation at position
+``(n - 1) p`` needs the values at two neighbouring ranks.  Each pass over the
+table counts the values below and inside a bracket that holds both, and
+takes approximate quantiles of those inside; two of them, safely to the left
+and to the right, are the next and much narrower bracket.  When few different
+values can be left inside, the last pass counts each of them.
+
+No task sorts or holds a bracket's values, however skewed they are, and
+only those few counts reach the driver.
 """
 
 from __future__ import annotations
@@ -25,11 +19,13 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_ACCURACY = 10000
+#: Different values of a bracket that are brought to the driver at most, besides its ends.
+KEPT_VALUES = 20_000
 
 
 @dataclass(frozen=True)
@@ -75,58 +71,67 @@ def _pick(df: DataFrame, cols: list[str], brackets: list[dict]) -> dict[int, dic
                     .select("bid", "r0", "r1", below.alias("below"),
                             F.when(below, F.lit(None).cast("double")).otherwise(F.col("v")).alias("v"))
                     .groupBy("bid", "r0", "r1", "below", "v").count())
-    w = Window.partitionBy("bid").orderBy(F.col("below").desc(), F.col("v").asc_nulls_first())
-    ranked = grouped.withColumn("end", F.sum("count").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    ranked = ranked.withColumn("start", F.col("end") - F.col("count"))
-    hit0 = (F.col("start") <= F.col("r0")) & (F.col("r0") < F.col("end"))
-    hit1 = (F.col("start") <= F.col("r1")) & (F.col("r1") < F.col("end"))
-    found = ranked.where(hit0 | hit1).select("bid", "below", "v", "start", "end", "r0", "r1").collect()
-    out: dict[int, dict[int, float]] = {}
-    for r in found:
-        if r["below"]:
-            continue
-        got = out.setdefault(r["bid"], {})
-        for rank in (r["r0"], r["r1"]):
-            if r["start"] <= rank < r["end"]:
-                got[rank] = r["v"]
+    out: dict[int, dict[int, float]] = {b["bid"]: {} for b in brackets}
+    end = dict.fromkeys(out, 0)
+    for r in sorted(grouped.collect(), key=lambda r: (not r["below"], r["v"] or 0.0)):
+        start, end[r["bid"]] = end[r["bid"]], end[r["bid"]] + r["count"]
+        if not r["below"]:
+            out[r["bid"]] |= {rank: r["v"] for rank in (r["r0"], r["r1"]) if start <= rank < end[r["bid"]]}
     return out
 
 
+def _measure(df: DataFrame, cols: list[str], places: set[tuple], accuracy: int) -> dict[tuple, tuple]:
+    """For each (column's place, low, high): how many values come up to the low end, how many lie between the ends, and
+    evenly spaced quantiles of those.  Values equal to an end don't count as between, however many they are."""
+    wanted, places = [], sorted(places, key=repr)
+    for i, lo, hi in places:
+        x = F.col(cols[i]).cast("double")
+        above = F.lit(True) if lo is None else x > F.lit(lo)
+        between = F.when(above & (F.lit(True) if hi is None else x < F.lit(hi)), x)
+        wanted += [F.count_if(~above), F.count(between),
+                   F.percentile_approx(between, [i / _steps(accuracy) for i in range(_steps(accuracy) + 1)], accuracy)]
+    got = df.agg(*[w.alias(f"a{i}") for i, w in enumerate(wanted)]).first()
+    return {place: tuple(got[3 * i:3 * i + 3]) for i, place in enumerate(places)}
+
+
+def _steps(accuracy: int) -> int:
+    # Neighbouring quantiles are ten times as far apart as the approximation may be off.
+    return max(accuracy // 10, 8)
+
+
+def _narrow(bracket: dict, measured: tuple, accuracy: int) -> None:
+    """Moves a bracket's ends closer to its ranks; ``between`` is how many rows can lie between them."""
+    (before, between, points), steps = measured, _steps(accuracy)
+    if between:
+        left = min(max((bracket["r0"] - before) * steps // max(between - 1, 1) - 2, 0), steps)
+        right = min(max(-(-(bracket["r1"] - before) * steps // max(between - 1, 1)) + 2, 1), steps)
+        bracket |= {"lo": points[left] if left > 0 else bracket["lo"], "hi": points[right] if right < steps else bracket["hi"]}
+        between = between * (right - left + 1) // (steps + 2)
+    bracket["between"] = between
+
+
 def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float],
                     accuracy: int = DEFAULT_ACCURACY) -> list[Quantile]:
     """Quantiles interpolated at position (n - 1) p over non-null values; exact."""
     if not cols:
         return []
-    margin = 4.0 / accuracy
-    lo_p = [max(0.0, p - margin) for p in probs]
-    hi_p = [min(1.0, p + margin) for p in probs]
-    aggs = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        aggs.append(F.count(x).alias(f"n_{len(aggs)}"))
-        aggs.append(F.percentile_approx(x, lo_p + hi_p, accuracy).alias(f"a_{len(aggs)}"))
-    first = df.agg(*aggs).collect()[0]
+    measured = _measure(df, cols, {(i, None, None) for i in range(len(cols))}, accuracy)
     brackets, meta = [], []
     for i, c in enumerate(cols):
-        n = int(first[2 * i])
-        approx = first[2 * i + 1]
-        for j, p in enumerate(probs):
+        n = measured[i, None, None][1]
+        for p in probs:
             if n == 0:
                 meta.append((c, p, n, None))
                 continue
             r0, r1, frac = _targets(n, p)
-            lo = approx[j] if approx is not None else None
-            hi = approx[len(probs) + j] if approx is not None else None
-            bid = len(brackets)
-            brackets.append({"bid": bid, "ci": i, "lo": lo, "hi": hi, "r0": r0, "r1": r1})
-            meta.append((c, p, n, (bid, r0, r1, frac)))
+            meta.append((c, p, n, (len(brackets), r0, r1, frac)))
+            brackets.append({"bid": len(brackets), "ci": i, "lo": None, "hi": None, "r0": r0, "r1": r1})
+            _narrow(brackets[-1], measured[i, None, None], accuracy)
+    while wide := [b for b in brackets if b["between"] > KEPT_VALUES]:
+        measured = _measure(df, cols, {(b["ci"], b["lo"], b["hi"]) for b in wide}, accuracy)
+        for b in wide:
+            _narrow(b, measured[b["ci"], b["lo"], b["hi"]], accuracy)
     picked = _pick(df, cols, brackets) if brackets else {}
-    missing = [b for b in brackets
-               if b["r0"] not in picked.get(b["bid"], {}) or b["r1"] not in picked.get(b["bid"], {})]
-    if missing:
-        # The approximate bracket missed: retry those with the whole value range.
-        retry = [dict(b, lo=None, hi=None) for b in missing]
-        picked.update(_pick(df, cols, retry))
     result = []
     for c, p, n, t in meta:
         if t is None:

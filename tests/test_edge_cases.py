@@ -32,6 +32,22 @@ def test_quantiles_match_numpy_on_many_values(spark):
         assert got[p] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12)
 
 
+def test_quantiles_of_skewed_values_take_several_narrow_brackets(spark, monkeypatch):
+    import numpy as np
+    from prepkit.operators import quantiles
+    monkeypatch.setattr(quantiles, "KEPT_VALUES", 20)
+    rng = np.random.default_rng(9)
+    vals = np.r_[np.exp(rng.normal(0, 60, 6000)), np.full(3000, 1.5), -np.exp(rng.normal(0, 60, 500))]
+    df = spark.createDataFrame([(float(v),) for v in vals], "x double").repartition(3)
+    probs = [0.0, 0.01, 0.05, 0.3, 0.5, 0.6667, 0.999, 1.0]
+    got = [q.value for q in exact_quantiles(df, ["x"], probs, accuracy=200)]
+    vals.sort()
+    for p, value in zip(probs, got):
+        at = (len(vals) - 1) * p
+        low, high = vals[int(at)], vals[min(int(at) + 1, len(vals) - 1)]
+        assert value == pytest.approx(low + (at - int(at)) * (high - low), rel=1e-12)
+
+
 def test_all_null_and_empty_columns(spark):
     df = spark.createDataFrame([(None,), (None,)], "x double")
     assert exact_quantiles(df, ["x"], [0.5])[0].value is None
