@@ -31,11 +31,12 @@ CONTENT_WEIGHT = 0.9
 
 _TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|textarea|title|svg|math|iframe|noscript|template|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|textarea|title|svg|iframe|noscript|template|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)"
     r"|</?[a-z][^>]*(?:>|\Z)|([^<]+|<)", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NUMBER = re.compile(r"\d\d").search
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -48,6 +49,10 @@ _FURNITURE_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "copyright disqus footer login masthead menu modal nav navbar navigation newsletter notice notices pagination pager popup "
     "promo promotion recommended related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Words that begin a name which tells what a page has or lacks, as in "has-sidebar".
+_STATES = set("has have hide is no not show with without".split())
+#: Elements whose names speak of the whole page, and those in which names speak of program code.
+_PAGE_TAGS, _CODE_TAGS = {"html", "body"}, {"pre", "code"}
 _ARTICLE_TAGS = {"article", "main"}
 #: A site's pages are dealt out in parts of SITE_PAGES pages, or of one SITE_SHARES-th of all pages if that is more.
 SITE_PAGES = 1_000
@@ -57,13 +62,21 @@ SITE_SHARES = 10_000
 class _Element:
     """An open element: its path in the style tree, and whether its text counts."""
 
-    __slots__ = ("tag", "path", "furniture", "article", "children")
+    __slots__ = ("tag", "path", "furniture", "article", "code", "children")
 
     def __init__(self, tag: str, attributes: str, parent: "_Element | None"):
         named = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if attributes else ""
-        parts = {p.lower() for p in _NAME_PARTS.findall(named)}
+        self.code = bool(parent and parent.code) or tag in _CODE_TAGS
+        parts: set[str] = set()
+        if named and not self.code and tag not in _PAGE_TAGS:
+            for name in named.split():
+                words = [p.lower() for p in _NAME_PARTS.findall(name)]
+                if words and words[0] not in _STATES:
+                    parts.update(words)
         self.tag = tag
-        self.path = f"{parent.path if parent else ''}/{tag}.{named}"
+        # Names with long numbers tell single pages and elements apart, not kinds of them.
+        kind = " ".join(n for n in named.split() if not _NUMBER(n))
+        self.path = f"{parent.path if parent else ''}/{tag}.{kind}"
         self.article = bool(parent and parent.article) or tag in _ARTICLE_TAGS or "role=\"main\"" in attributes
         self.furniture = bool(parent and parent.furniture) or tag in _FURNITURE_TAGS or bool(parts & _FURNITURE_NAMES) \
             or (not self.article and (tag == "header" or "header" in parts))

@@ -16,6 +16,20 @@ def test_blocks_of_one_page():
     assert texts(PAGE) == ["Head & tail", "First line. Second line <3 a < b", "Third", "one", "two"]
 
 
+def test_names_that_tell_what_a_page_has_remove_nothing():
+    page = ("<body class='single has-sidebar'><div class='post no-comments'><p>Text</p><pre><code>x = 1 "
+            "<span class='comment'># note</span></code></pre><p>So <math><mi>a</mi><mo>=</mo><mi>b</mi></math></p></div>"
+            "<div class='main-sidebar'>Links</div><div id='comments'>Nice!</div></body>")
+    assert texts(page) == texts(f"<article>{page}</article>") == ["Text", "x = 1 # note", "So a=b"]
+
+
+def test_pages_with_ids_in_their_names_share_a_tree(spark):
+    rows = [(i, f"https://ids.example/{i}", f"<body class='postid-{i}'><div>Our offers</div><p id='p{i}'>Story {i} of the day</p>")
+            for i in range(100, 140)]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Story {i} of the day" for i in range(100, 140)}
+
+
 def test_broken_and_bare_markup():
     assert texts("plain &amp text") == ["plain & text"]
     assert texts("<div>a</div>b<p>c &am") == ["a", "b", "c &am"]
