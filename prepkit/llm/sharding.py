@@ -33,26 +33,26 @@ def interleave(df: DataFrame, stratum: Column, identity: list[Column], shards: i
 
     ``identity`` are the expressions that tell rows apart; rows equal in them are interchangeable and are ranked
     as one with a multiplicity, so any number of equal rows costs one.  NULL strata form one.  The result depends on
-    the rows and the seed only.  An empty table stays empty.
+    the rows and the seed only.  An empty table stays empty; columns named ``shard`` or ``slot`` are replaced.
     """
     checkpoint_root(df.sparkSession)
     hashed = F.xxhash64(F.lit(seed), *identity)
-    keyed = df.withColumn("_stratum", F.xxhash64(stratum)).withColumn("_hash", hashed)
+    # All own columns travel as one, so that their names can't clash with those made here.
+    keyed = df.select(F.struct(*df.columns).alias("row"), F.xxhash64(stratum).alias("_stratum"), hashed.alias("_hash"))
     strata = keyed.groupBy("_stratum").agg(F.count("*").alias("rows"))
     total = strata.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
 
     # Place within the stratum, by hash: the cell is the hash's share of its range.
-    names = df.columns
     cell = F.floor((F.col("_hash") / F.lit(2.0 ** 64) + 0.5) * (F.floor(F.col("rows") / CELL_ROWS) + 1))
-    unique = keyed.groupBy(*names, "_stratum", "_hash").agg(F.count("*").alias("copies")) \
+    unique = keyed.groupBy("row", "_stratum", "_hash").agg(F.count("*").alias("copies")) \
         .join(strata, "_stratum").withColumn("cell", cell)
     before = _cells_before(unique.groupBy("_stratum", "cell").agg(F.sum("copies").alias("n")), ["_stratum"]).drop("n")
-    earlier = Window.partitionBy("_stratum", "cell").orderBy("_hash", *names).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("_stratum", "cell").orderBy("_hash", "row").rowsBetween(Window.unboundedPreceding, -1)
     ranked = unique.join(before, ["_stratum", "cell"]) \
         .withColumn("rank", F.col("before") + F.coalesce(F.sum("copies").over(earlier), F.lit(0))) \
         .withColumn("rank", F.explode(F.sequence("rank", F.col("rank") + F.col("copies") - 1))) \
         .withColumn("fraction", (F.col("rank") + 0.5) / F.col("rows")) \
-        .select(*names, "_stratum", "rank", "fraction",
+        .select("row", "_stratum", "rank", "fraction",
                 F.floor(F.col("fraction") * F.lit(total // CELL_ROWS + 1)).alias("cell")).checkpoint()
 
     # Place in the whole order, by fraction.
@@ -61,8 +61,8 @@ def interleave(df: DataFrame, stratum: Column, identity: list[Column], shards: i
     place = F.col("before") + F.row_number().over(order) - 1
     return ranked.join(before, "cell").withColumn("place", place) \
         .withColumn("shard", F.expr(f"int(place * {shards} div {max(total, 1)})")) \
-        .withColumn("slot", F.col("place") - F.expr(f"(shard * {total} + {shards - 1}) div {shards}")) \
-        .select(*names, "shard", "slot")
+        .withColumn("slot", F.col("place") - F.expr(f"(cast(shard as long) * {total} + {shards - 1}) div {shards}")) \
+        .select(*[f"row.`{c}`" for c in df.columns if c not in ("shard", "slot")], "shard", "slot")
 
 
 def shard_documents(spark: SparkSession, tables_dir: str, shards: int = 40) -> DataFrame:

@@ -37,3 +37,12 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, source string")
     from pyspark.sql import functions as F
     assert sharding.interleave(docs, F.col("source"), [F.col("doc_id")], 4).count() == 0
+
+
+def test_any_column_names_and_very_many_rows(spark):
+    from pyspark.sql import functions as F
+    names = ["rows", "cell", "copies", "before", "rank", "row", "fraction", "place", "n", "shard"]
+    docs = spark.range(30).select("id", *[(F.col("id") * i).alias(c) for i, c in enumerate(names)])
+    got = sharding.interleave(docs, F.lit("one"), [F.col("id")], 4).collect()
+    assert sorted((r["id"], r["rank"], r["cell"]) for r in got) == [(i, 4 * i, i) for i in range(30)]
+    assert sorted(Counter(r["shard"] for r in got).values()) == [7, 7, 8, 8]
