@@ -19,7 +19,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,34 +80,31 @@ def _pick(df: DataFrame, cols: list[str], brackets: list[dict]) -> dict[int, dic
     return out
 
 
-def _measure(df: DataFrame, cols: list[str], places: set[tuple], accuracy: int) -> dict[tuple, tuple]:
-    """For each (column's place, low, high): how many values come up to the low end, how many lie between the ends, and
-    evenly spaced quantiles of those.  Values equal to an end don't count as between, however many they are."""
-    wanted, places = [], sorted(places, key=repr)
-    for i, lo, hi in places:
-        x = F.col(cols[i]).cast("double")
-        above = F.lit(True) if lo is None else x > F.lit(lo)
-        between = F.when(above & (F.lit(True) if hi is None else x < F.lit(hi)), x)
-        wanted += [F.count_if(~above), F.count(between),
-                   F.percentile_approx(between, [i / _steps(accuracy) for i in range(_steps(accuracy) + 1)], accuracy)]
-    got = df.agg(*[w.alias(f"a{i}") for i, w in enumerate(wanted)]).first()
-    return {place: tuple(got[3 * i:3 * i + 3]) for i, place in enumerate(places)}
+def _between(cols: list[str], bracket: dict) -> tuple[Column, Column]:
+    """Whether a value comes up to the low end, and the values between the ends.
 
+    Values equal to an end don't count as between, however many they are.
+    """
+    x = F.col(cols[bracket["ci"]]).cast("double")
+    above = F.lit(True) if bracket["lo"] is None else x > F.lit(bracket["lo"])
+    return ~above, F.when(above & (F.lit(True) if bracket["hi"] is None else x < F.lit(bracket["hi"])), x)
 
-def _steps(accuracy: int) -> int:
-    # Neighbouring quantiles are ten times as far apart as the approximation may be off.
-    return max(accuracy // 10, 8)
 
-
-def _narrow(bracket: dict, measured: tuple, accuracy: int) -> None:
-    """Moves a bracket's ends closer to its ranks; ``between`` is how many rows can lie between them."""
-    (before, between, points), steps = measured, _steps(accuracy)
-    if between:
-        left = min(max((bracket["r0"] - before) * steps // max(between - 1, 1) - 2, 0), steps)
-        right = min(max(-(-(bracket["r1"] - before) * steps // max(between - 1, 1)) + 2, 1), steps)
-        bracket |= {"lo": points[left] if left > 0 else bracket["lo"], "hi": points[right] if right < steps else bracket["hi"]}
-        between = between * (right - left + 1) // (steps + 2)
-    bracket["between"] = between
+def _narrow(df: DataFrame, cols: list[str], brackets: list[dict], accuracy: int) -> None:
+    """Moves the brackets' ends closer to their ranks; ``between`` is how many rows can then lie between them."""
+    counts = df.agg(*[agg for b in brackets for upto, x in [_between(cols, b)] for agg in (F.count_if(upto), F.count(x))]).first()
+    wanted = []
+    for i, b in enumerate(brackets):
+        before, b["between"] = counts[2 * i], counts[2 * i + 1]
+        last = max(b["between"] - 1, 1)
+        ends = [min(max((b["r0"] - before) / last - 4 / accuracy, 0.0), 1.0), min(max((b["r1"] - before) / last + 4 / accuracy, 0.0), 1.0)]
+        if b["between"] > KEPT_VALUES:
+            wanted.append((b, ends, F.percentile_approx(_between(cols, b)[1], ends, accuracy)))
+    if wanted:
+        points = df.agg(*[agg for _, _, agg in wanted]).first()
+        for (b, (low, high), _), (lo, hi) in zip(wanted, points):
+            b |= {"lo": lo if low > 0 else b["lo"], "hi": hi if high < 1 else b["hi"],
+                  "between": int(b["between"] * (high - low + 2 / accuracy))}
 
 
 def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float],
@@ -115,22 +112,27 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float],
     """Quantiles interpolated at position (n - 1) p over non-null values; exact."""
     if not cols:
         return []
-    measured = _measure(df, cols, {(i, None, None) for i in range(len(cols))}, accuracy)
+    # The first ends follow from the probabilities alone.
+    margin = 4 / accuracy
+    ends = [e for p in probs for e in (max(p - margin, 0.0), min(p + margin, 1.0))]
+    values = [F.col(c).cast("double") for c in cols]
+    first = df.agg(*[agg for x in values for agg in (F.count(x), F.percentile_approx(x, ends, accuracy))]).first()
     brackets, meta = [], []
     for i, c in enumerate(cols):
-        n = measured[i, None, None][1]
-        for p in probs:
+        n, points = first[2 * i], first[2 * i + 1]
+        for j, p in enumerate(probs):
             if n == 0:
                 meta.append((c, p, n, None))
                 continue
             r0, r1, frac = _targets(n, p)
             meta.append((c, p, n, (len(brackets), r0, r1, frac)))
-            brackets.append({"bid": len(brackets), "ci": i, "lo": None, "hi": None, "r0": r0, "r1": r1})
-            _narrow(brackets[-1], measured[i, None, None], accuracy)
+            # With few rows the next rank can lie further off than the margin.
+            lo, hi = (None, None) if n <= KEPT_VALUES else (
+                points[2 * j] if ends[2 * j] > 0 else None, points[2 * j + 1] if ends[2 * j + 1] < 1 else None)
+            brackets.append({"bid": len(brackets), "ci": i, "lo": lo, "hi": hi, "r0": r0, "r1": r1,
+                             "between": n if n <= KEPT_VALUES else int(n * (ends[2 * j + 1] - ends[2 * j] + 2 / accuracy))})
     while wide := [b for b in brackets if b["between"] > KEPT_VALUES]:
-        measured = _measure(df, cols, {(b["ci"], b["lo"], b["hi"]) for b in wide}, accuracy)
-        for b in wide:
-            _narrow(b, measured[b["ci"], b["lo"], b["hi"]], accuracy)
+        _narrow(df, cols, wide, accuracy)
     picked = _pick(df, cols, brackets) if brackets else {}
     result = []
     for c, p, n, t in meta:
