@@ -22,8 +22,10 @@ from prepkit.session import checkpoint_root, table_path
 GRAM, SPREAD = 8, 3
 #: Words in a row that count as a shared passage: the shortest span winnowing guarantees.
 PASSAGE_WORDS = GRAM + SPREAD - 1
-#: Benchmark grams up to this number (16 bytes each) are sent to every task; more are shuffled.
-BROADCAST_GRAMS = 500_000
+#: Texts are searched in blocks of this many words, so that time grows in proportion to their length.
+BLOCK_WORDS = 4096
+#: Benchmark passages with their items' ids are sent to every task up to this size; beyond it they are shuffled.
+BROADCAST_BYTES = 128 << 20
 _NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _NOT_LETTER = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -42,6 +44,16 @@ def count_words(text: Column) -> Column:
     return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), _NOT_LETTER), "")).cast("long")
 
 
+def _blocks(df: DataFrame, *keys: str) -> DataFrame:
+    """(keys, offset, words): the texts' words from ``offset`` on, in blocks that share PASSAGE_WORDS - 1 words.
+
+    Each window of up to PASSAGE_WORDS words lies in a block, and only a text with fewer words has a shorter block.
+    """
+    offsets = F.sequence(F.lit(0), F.greatest(F.size("words") - PASSAGE_WORDS, F.lit(0)), F.lit(BLOCK_WORDS))
+    return df.select(*keys, F.inline(F.transform(offsets, lambda at: F.struct(
+        at.alias("offset"), F.slice("words", at + 1, BLOCK_WORDS + PASSAGE_WORDS - 1).alias("words")))))
+
+
 def _joined(grams: str, step: int) -> Column:
     """Hashes of runs twice as long, from the hashes of runs of ``step`` words."""
     return F.transform(grams, lambda h, i: F.xxhash64(h, F.get(F.col(grams), i + step)))
@@ -84,7 +96,7 @@ def _passages(items: DataFrame) -> DataFrame:
     which a document can find it.
     """
     start = F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - PASSAGE_WORDS, F.lit(0))))
-    return _with_grams(items.where(F.size("words") > 0)).select(
+    return _with_grams(_blocks(items.where(F.size("words") > 0), "item_id")).select(
         "item_id", start.alias("start"), F.least(F.size("words"), F.lit(PASSAGE_WORDS)).alias("n_words"), "words", "gram") \
         .select("item_id", "n_words", F.concat_ws(" ", F.slice("words", F.col("start") + 1, F.col("n_words"))).alias("passage"),
                 F.when(F.col("n_words") == PASSAGE_WORDS, F.slice("gram", F.col("start") + 1, SPREAD)).alias("grams")) \
@@ -113,22 +125,29 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, text_col: str = "text", it
     checkpoint_root(spark)
     passages = _passages(items.select(F.col(item_id_col).cast("string").alias("item_id"),
                                       words_of(F.col(item_text_col)).alias("words"))).checkpoint()
-    facts = passages.agg(F.count("*").alias("n"), F.collect_set(
+    # 64 bytes for what a row holds besides its texts.
+    size = F.octet_length("passage") + F.octet_length(F.concat_ws(",", "item_ids")) + 64
+    facts = passages.agg(F.coalesce(F.sum(size), F.lit(0)).alias("bytes"), F.collect_set(
         F.when(F.col("n_words") < PASSAGE_WORDS, F.col("n_words"))).alias("short")).first()
-    small = facts["n"] <= BROADCAST_GRAMS
+    small = facts["bytes"] <= BROADCAST_BYTES
 
-    texts = _with_grams(docs.select(F.md5(F.col(text_col).cast("binary")).alias("text_key"),
-                                    words_of(F.col(text_col)).alias("words")))
-    texts = texts.withColumn("kept", F.transform("gram", lambda h, i: F.least(
+    blocks = _blocks(docs.select(F.md5(F.col(text_col).cast("binary")).alias("text_key"),
+                                 words_of(F.col(text_col)).alias("words")), "text_key")
+    texts = _with_grams(blocks).withColumn("kept", F.transform("gram", lambda h, i: F.least(
         h, *[F.get(F.col("gram"), i + j) for j in range(1, SPREAD)])))
     anchors = F.concat(_fingerprints(), *[_short_grams(n) for n in sorted(facts["short"])])
-    starts = texts.select("text_key", "words", F.explode(anchors).alias("at")).select("text_key", "words", "at.*")
+    # Words travel with the fingerprints only where these aren't shuffled; else those of blocks with a match follow.
+    block = ["text_key", "offset"]
+    carried = [*block, "words"] if small else block
+    starts = texts.select(*carried, F.explode(anchors).alias("at")).select(*carried, "at.*")
     wanted = passages.select("anchor", "n_words").distinct()
     # The windows around a joined fingerprint, to be compared word by word.
     last = F.when(F.col("n_words") == PASSAGE_WORDS, F.col("start") + SPREAD - 1).otherwise(F.col("start"))
-    seeds = starts.join(F.broadcast(wanted) if small else wanted, ["anchor", "n_words"]) \
-        .select("text_key", "words", "n_words", F.explode(F.sequence("start", last)).alias("start")) \
-        .select("text_key", "start", "n_words", _text_of("words", F.col("start"), F.col("n_words")).alias("passage")) \
+    matches = starts.join(F.broadcast(wanted) if small else wanted, ["anchor", "n_words"])
+    if not small:
+        matches = matches.select(*block, "start", "n_words").distinct().join(blocks.dropDuplicates(block), block)
+    seeds = matches.select(*block, "words", "n_words", F.explode(F.sequence("start", last)).alias("start")) \
+        .select("text_key", (F.col("offset") + F.col("start")).alias("start"), "n_words", _text_of("words", F.col("start"), F.col("n_words")).alias("passage")) \
         .distinct()
     known = passages.select("passage", "n_words", "item_ids")
     found = seeds.join(F.broadcast(known) if small else known, ["passage", "n_words"])

@@ -46,8 +46,9 @@ def test_hits_match_brute_force(spark, tmp_path, monkeypatch):
     docs += [(200, None), (201, ""), (202, "..."), (203, "a rare pair, a RARE pair"), (204, "rare"), (205, "Seven words that no other text has"),
              (None, items[2][1]), (100, docs[30][1])]
     write(spark, tmp_path, docs, items)
-    for limit in (decontaminate.BROADCAST_GRAMS, 0):
-        monkeypatch.setattr(decontaminate, "BROADCAST_GRAMS", limit)
+    for limit, block in ((decontaminate.BROADCAST_BYTES, decontaminate.BLOCK_WORDS), (decontaminate.BROADCAST_BYTES, 7), (0, 20)):
+        monkeypatch.setattr(decontaminate, "BROADCAST_BYTES", limit)
+        monkeypatch.setattr(decontaminate, "BLOCK_WORDS", block)
         got = sorted((tuple(r) for r in decontaminate.contaminated_documents(spark, str(tmp_path)).collect()), key=repr)
         assert got == brute_force(docs, items)
 
