@@ -107,6 +107,21 @@ def test_knn_matches_brute_force(spark, n_train):
     assert got == pytest.approx(_brute_knn(train, test, 7))
 
 
+def test_knn_searches_the_neighbouring_blocks(spark, monkeypatch):
+    monkeypatch.setattr(KNN, "BLOCK_ROWS", 90)
+    rng = np.random.default_rng(3)
+    points = [(i, *rng.random(2).round(2).tolist(), int(rng.integers(0, 2)), int(rng.integers(0, 2))) for i in range(1200)]
+    # Many equal rows, more than a block holds, and test rows of a kind that no training row has.
+    points += [(i, 0.5, 0.5, 1, i % 2) for i in range(1200, 1600)]
+    test = points[::9] + [(i, 0.1, 0.9, 2, 0) for i in range(2000, 2150)]
+    train = [p for p in points if p[0] % 9]
+    df = [spark.createDataFrame([(i, a, b, [int(c == 1), int(c == 2)], y) for i, a, b, c, y in rows],
+                                "id bigint, a double, b double, marks array<int>, y int") for rows in (train, test)]
+    got = {r.id: r.score for r in KNN.knn_scores(*df, ["id"], ["a", "b"], ["marks"], "y", k=7).collect()}
+    as_numbers = [[(i, [a, b, c == 1, c == 2], y) for i, a, b, c, y in rows] for rows in (train, test)]
+    assert got == pytest.approx(_brute_knn(*[[(i, [float(v) for v in x], y) for i, x, y in rows] for rows in as_numbers], 7))
+
+
 def test_knn_scores_each_of_the_test_rows_that_share_an_id(spark):
     train = spark.createDataFrame([(i, float(i), 0, int(i >= 5)) for i in range(10)], "id bigint, a double, c int, y int")
     test = spark.createDataFrame([(7, 0.0, 0, 0), (7, 9.0, 0, 1)], train.schema)
