@@ -13,24 +13,31 @@ from pyspark.sql import functions as F
 
 from prepkit.functions.hashing import normal01, row_hash, uniform01
 from prepkit.operators.running import with_rank
+from prepkit.session import new_work_dir
 
 
 #: Bits of the draws that one pass tells apart; it brings back a count for each of their values at most.
 PASS_BITS = 16
+#: Hashes of repeated rows that are sent to every task at most; more are joined by a shuffle.
+SENT_HASHES = 2_000_000
 _SIGN = -(2 ** 63)
 
 
 def number_copies(df: DataFrame, out: str = "__copy") -> DataFrame:
     """Adds a number from 0 that tells equal rows apart, so that each can have a draw of its own.
 
-    Only rows that repeat are sorted, across tasks if they are many.
+    Of all rows only a hash is shuffled, once; only rows that repeat are moved and sorted, across tasks if they are many.
     """
+    spark = df.sparkSession
     hashed = df.withColumn("__row", row_hash("copies", *df.columns))
-    repeated = hashed.groupBy("__row").count().where("count > 1").select("__row", F.lit(True).alias("__repeated"))
-    marked = hashed.join(repeated, "__row", "left")
-    single = marked.where("__repeated is null").withColumn(out, F.lit(0).cast("long"))
-    several = with_rank(marked.where("__repeated"), ["__row"], ["__row"], out)
-    return single.unionByName(several).drop("__row", "__repeated")
+    folder = new_work_dir(spark, "repeated")
+    hashed.groupBy("__row").count().where("count > 1").select("__row").write.parquet(folder)
+    repeated = spark.read.schema("__row long").parquet(folder)
+    if repeated.count() <= SENT_HASHES:
+        repeated = F.broadcast(repeated)
+    single = hashed.join(repeated, "__row", "left_anti").withColumn(out, F.lit(0).cast("long"))
+    several = with_rank(hashed.join(repeated, "__row", "left_semi"), ["__row"], ["__row"], out)
+    return single.unionByName(several).drop("__row")
 
 
 def pick_flags(df: DataFrame, k: int, seeds: dict[str, str]) -> dict[str, Column]:

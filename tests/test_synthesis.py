@@ -19,6 +19,19 @@ def test_equal_rows_are_hit_one_by_one(spark):
     assert SY.inject_duplicates(df, 0, 1).count() == 900
 
 
+@pytest.mark.parametrize("sent", [0, 100])
+def test_only_repeated_rows_are_moved_to_number_copies(spark, monkeypatch, sent):
+    monkeypatch.setattr(SY, "SENT_HASHES", sent)
+    df = spark.range(600).select(F.greatest("id", F.lit(50)).alias("x"))
+    numbered = SY.number_copies(df)
+    assert sorted(r["__copy"] for r in numbered.where("x = 50").collect()) == list(range(51))
+    assert numbered.where("x > 50 and __copy = 0").count() == 549
+    if sent:
+        # Unique rows stay where they are: no sort-merge join and no sort of the table.
+        plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+        assert "LeftAnti" in plan and "strategy=broadcast" in plan
+
+
 @pytest.mark.parametrize("k", [1, 7, 4999, 5000])
 def test_exactly_k_rows_for_every_seed(spark, k):
     df = spark.range(5000)
