@@ -5,7 +5,7 @@ import pytest
 from prepkit.operators import encode as EN
 
 
-@pytest.mark.parametrize("drop_first", [False])
+@pytest.mark.parametrize("drop_first", [False, True])
 def test_indicator_maps_are_made_once_for_each_category(spark, drop_first):
     df = spark.createDataFrame([("a",), ("b",), (None,), ("new",)], "town string")
     out = EN.one_hot(df, [("town", "Town")], {"town": ["a", "b"]}, drop_first=drop_first, drop_source=False)
