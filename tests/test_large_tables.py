@@ -1,8 +1,11 @@
 """What keeps the work on large tables in proportion to their rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from prepkit.operators import encode as EN
+from prepkit.plans import preparation
+from prepkit.sources import sinks
 
 
 @pytest.mark.parametrize("drop_first", [False, True])
@@ -13,3 +16,11 @@ def test_indicator_maps_are_made_once_for_each_category(spark, drop_first):
     whole = {"a": {"a": 1, "b": 0}, "b": {"a": 0, "b": 1}, None: {"a": 0, "b": 0}, "new": {"a": 0, "b": 0}}
     assert got == {town: {k: v for k, v in marks.items() if k == "b" or not drop_first} for town, marks in whole.items()}
     assert "BroadcastHashJoin" in out._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("job", ["export_csv_snapshot"])
+def test_no_csv_file_grows_with_the_table(spark, data_root, monkeypatch, job):
+    monkeypatch.setattr(sinks, "CELLS_PER_FILE", 10_000)
+    back = getattr(preparation, job)(spark, f"{data_root}/sf0.001")
+    sizes = back.groupBy(F.input_file_name()).count().collect()
+    assert len(sizes) > 1 and max(r["count"] for r in sizes) <= 1000
