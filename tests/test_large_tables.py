@@ -18,7 +18,7 @@ def test_indicator_maps_are_made_once_for_each_category(spark, drop_first):
     assert "BroadcastHashJoin" in out._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", ["export_csv_snapshot", "prepare_scaled_employees"])
+@pytest.mark.parametrize("job", ["export_csv_snapshot", "prepare_scaled_employees", "prepare_model_ready_employees"])
 def test_no_csv_file_grows_with_the_table(spark, data_root, monkeypatch, job):
     monkeypatch.setattr(sinks, "CELLS_PER_FILE", 10_000)
     back = getattr(preparation, job)(spark, f"{data_root}/sf0.001")
