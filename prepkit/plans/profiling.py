@@ -11,6 +11,7 @@ from prepkit.operators import profile as P
 from prepkit.operators.quantiles import quantiles_frame
 from prepkit.plans import employee as E
 from prepkit.plans.preparation import PREPARED_ORDER, prepare
+from prepkit.session import new_work_dir
 
 
 def profile_raw_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,9 +62,14 @@ def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def exact_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact quartiles of the numeric columns of the deduplicated rows."""
-    dedup = C.deduplicate(E.raw_rows(spark, tables_dir))
-    return quantiles_frame(dedup, E.NUMERIC_COLUMNS, [0.25, 0.5, 0.75])
+    """Exact quartiles of the numeric columns of the deduplicated rows.
+
+    These columns are written once, so that the passes over them don't repeat the deduplication.
+    """
+    numeric = C.deduplicate(E.raw_rows(spark, tables_dir)).select(*E.NUMERIC_COLUMNS)
+    folder = new_work_dir(spark, "deduplicated")
+    numeric.write.parquet(folder)
+    return quantiles_frame(spark.read.schema(numeric.schema).parquet(folder), E.NUMERIC_COLUMNS, [0.25, 0.5, 0.75])
 
 
 def column_mode(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from prepkit.operators import encode as EN
-from prepkit.plans import preparation
+from prepkit.plans import preparation, profiling
 from prepkit.sources import sinks
 
 
@@ -24,3 +24,10 @@ def test_no_csv_file_grows_with_the_table(spark, data_root, monkeypatch, job):
     back = getattr(preparation, job)(spark, f"{data_root}/sf0.001")
     sizes = back.groupBy(F.input_file_name()).count().collect()
     assert len(sizes) > 1 and max(r["count"] for r in sizes) <= 1000
+
+
+def test_quantile_passes_read_deduplicated_columns(spark, data_root, monkeypatch):
+    read = []
+    monkeypatch.setattr(profiling, "quantiles_frame", lambda df, cols, probs: read.append(df))
+    profiling.exact_quantiles(spark, f"{data_root}/sf0.001")
+    assert "Aggregate" not in read[0]._jdf.queryExecution().optimizedPlan().toString()
