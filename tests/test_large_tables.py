@@ -1,9 +1,12 @@
 """What keeps the work on large tables in proportion to their rows."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from prepkit.operators import encode as EN
+from prepkit.operators import trees as TR
 from prepkit.plans import preparation, profiling
 from prepkit.sources import sinks
 
@@ -31,3 +34,14 @@ def test_quantile_passes_read_deduplicated_columns(spark, data_root, monkeypatch
     monkeypatch.setattr(profiling, "quantiles_frame", lambda df, cols, probs: read.append(df))
     profiling.exact_quantiles(spark, f"{data_root}/sf0.001")
     assert "Aggregate" not in read[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_tree_levels_shuffle_values_not_rows():
+    x = np.arange(1000) % 4 / 4
+    batch = pa.record_batch({"scalars": pa.array([[v] for v in x]), "ones": pa.array([[]] * 1000, pa.list_(pa.int32())),
+                             "target": x, "left_out": np.full(1000, -1)})
+    tree = TR.Tree()
+    tree.add(0.0)
+    out = list(TR._value_counts(iter([batch]), TR.Features((("x", 0),), (), 1), [tree], [{0}], 0))
+    assert [r for b in out for r in zip(b["value"].to_pylist(), b["n"].to_pylist(), b["s"].to_pylist())] == \
+        [(v, 250, 250 * v) for v in (0.0, 0.25, 0.5, 0.75)]
