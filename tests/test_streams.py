@@ -34,4 +34,4 @@ def test_restart_neither_loses_nor_repeats_rows(spark, data_root, tmp_path, job)
     whole = rows(job(spark, str(tables), str(tmp_path / "afresh")))
     assert len(resumed) == len(whole)
     for got, expected in zip(resumed, whole):
-        assert got == pytest.approx(expected)
+        assert list(got) == [pytest.approx(value) if isinstance(value, float) else value for value in expected]
