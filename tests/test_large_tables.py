@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from prepkit.operators import encode as EN
+from prepkit.operators import knn as KNN
 from prepkit.operators import trees as TR
 from prepkit.plans import preparation, profiling
 from prepkit.sources import sinks
@@ -45,3 +46,15 @@ def test_tree_levels_shuffle_values_not_rows():
     out = list(TR._value_counts(iter([batch]), TR.Features((("x", 0),), (), 1), [tree], [{0}], 0))
     assert [r for b in out for r in zip(b["value"].to_pylist(), b["n"].to_pylist(), b["s"].to_pylist())] == \
         [(v, 250, 250 * v) for v in (0.0, 0.25, 0.5, 0.75)]
+
+
+def test_neighbour_search_sorts_only_the_nearest_rows(monkeypatch):
+    x = np.random.default_rng(1).random((5000, 4))
+    points = pa.table({"tid0": np.arange(5000), "y": np.zeros(5000), "num": pa.array(list(x)), "cell": [""] * 5000,
+                       "place": np.arange(5000)})
+    sorted_rows, lexsort = [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: sorted_rows.append(len(keys[0]) if len(keys) == 3 else 0) or lexsort(keys))
+    q, row, _ = KNN._nearest(points, points.slice(0, 320), ["tid0"], 7)
+    assert sum(sorted_rows) == 7 * 320
+    nearest = np.argsort(((x[:320, None] - x) ** 2).sum(axis=2), axis=1)[:, :7]
+    assert [set(row[q == i]) for i in range(320)] == [set(r) for r in nearest]
