@@ -63,3 +63,11 @@ def test_running_sums_cross_partitions(spark):
     ranks = with_rank(df.select("g", F.lit(1).alias("same")), ["g"], ["same"], "rank").groupBy("g").agg(
         F.count_distinct("rank").alias("n"), F.max("rank").alias("top")).collect()
     assert [(r["n"], r["top"]) for r in ranks] == [(1000, 999)] * 2
+
+
+@pytest.mark.parametrize("job", ["inject_case_noise"])
+def test_unique_rows_are_not_moved_to_draw_for_them(spark, data_root, job):
+    plan = getattr(synthesis, job)(spark, f"{data_root}/sf0.001")._jdf.queryExecution()
+    assert "LeftAnti" in plan.optimizedPlan().toString()
+    numbering = plan.executedPlan().toString().split("LeftAnti")[0]
+    assert "SortMergeJoin" not in numbering and "BroadcastHashJoin" in numbering
