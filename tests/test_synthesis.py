@@ -65,7 +65,7 @@ def test_running_sums_cross_partitions(spark):
     assert [(r["n"], r["top"]) for r in ranks] == [(1000, 999)] * 2
 
 
-@pytest.mark.parametrize("job", ["inject_case_noise", "inject_nulls", "inject_outliers", "add_logistic_label"])
+@pytest.mark.parametrize("job", ["inject_case_noise", "inject_nulls", "inject_outliers", "add_logistic_label", "add_linear_target"])
 def test_unique_rows_are_not_moved_to_draw_for_them(spark, data_root, job):
     plan = getattr(synthesis, job)(spark, f"{data_root}/sf0.001")._jdf.queryExecution()
     assert "LeftAnti" in plan.optimizedPlan().toString()
