@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from prepkit.operators import encode as EN
 from prepkit.operators import knn as KNN
 from prepkit.operators import trees as TR
-from prepkit.plans import preparation, profiling
+from prepkit.plans import modeling, preparation, profiling
 from prepkit.sources import sinks
 
 
@@ -58,3 +58,11 @@ def test_neighbour_search_sorts_only_the_nearest_rows(monkeypatch):
     assert sum(sorted_rows) == 7 * 320
     nearest = np.argsort(((x[:320, None] - x) ** 2).sum(axis=2), axis=1)[:, :7]
     assert [set(row[q == i]) for i in range(320)] == [set(r) for r in nearest]
+
+
+def test_models_read_only_the_columns_they_need(spark, data_root):
+    table = modeling.classification_data(spark, f"{data_root}/sf0.001").table
+    files = table.inputFiles()
+    assert files and all(file.endswith(".parquet") for file in files)
+    stored = spark.read.parquet(*files)
+    assert "clean" not in stored.columns and stored.count() == table.count()
