@@ -46,7 +46,7 @@ _SWAP, _DROP = math.log(0.2), math.log(0.3)
 _DISGUISED = re.compile(r"[^\W\d_].*[\d@$!|+(€*._~-]|[\d@$!|+(€*._~-].*[^\W\d_]|([^\W\d_])\1\1")
 _SPACED = re.compile(r"(?<!\S)(?:\S[ \t]){3,}\S(?!\S)")
 _EDGES = " \t\r\n.,;:?\"'()[]{}<>#%&/\\"
-_CACHE_LIMIT = 500_000
+_CACHE_LIMIT = 100_000
 
 # Trigrams count 28 kinds of characters: 0 between words, a to z, and all other letters.
 _KINDS = 28

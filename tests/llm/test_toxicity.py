@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 
 from prepkit.llm import toxicity
@@ -53,3 +54,12 @@ def test_no_labels_and_no_rows(corpus):
     model = toxicity.fit(corpus.limit(3), corpus.limit(0))
     assert {r["toxicity"] for r in toxicity.score(corpus.limit(3), model).collect()} == {0.0}
     assert toxicity.score(corpus.limit(0), toxicity.fit(corpus.limit(0), corpus.limit(0))).count() == 0
+
+
+def test_tasks_keep_a_bounded_number_of_words():
+    # Made-up words, all different.
+    texts = [" ".join(f"w{i}x{j}" for j in range(100)) for i in range(2000)]
+    batches = [pa.record_batch({"text": texts[i:i + 50], "toxic": [0] * 50}) for i in range(0, 2000, 50)]
+    counted = list(toxicity._count_features(iter(batches)))
+    assert max(len(b) for b in counted) < 130_000
+    assert sum(n for b in counted for f, n in zip(b["feature"].to_pylist(), b["clean"].to_pylist()) if f.endswith(" ")) == 200_000
