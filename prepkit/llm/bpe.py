@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import base64
 import codecs
-import functools
+import gc
 import math
 import os
 import re
@@ -37,7 +37,7 @@ from prepkit.session import table_path
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Sizes at which a worker's caches start afresh; they only save time.
+#: Sizes at which a task's caches start afresh; they only save time.
 STEP_LIMIT, TEXT_LIMIT = 1_000_000, 200_000
 _LOW, _SETTLED, _STATE = (1 << 32) - 1, 1 << 31, (1 << 31) - 1
 
@@ -249,16 +249,6 @@ class _Remembered(dict):
         return packed
 
 
-@functools.lru_cache(maxsize=2)
-def _encoder(content: bytes) -> Encoder:
-    return Encoder(content)
-
-
-@functools.lru_cache(maxsize=2)
-def _decoder(content: bytes) -> Decoder:
-    return Decoder(content)
-
-
 class Tokenizer:
     """Column functions for one rank file.
 
@@ -270,18 +260,29 @@ class Tokenizer:
         with open(rank_file, "rb") as f:
             ranks = spark.sparkContext.broadcast(f.read())
 
+        # Each task has tables of its own and frees them at its end, as Spark keeps the Python process for later work.
         @F.pandas_udf("binary")
-        def encode(texts: pd.Series) -> pd.Series:
-            return texts.map(_encoder(ranks.value).encode)
+        def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            encoder = Encoder(ranks.value)
+            for texts in batches:
+                yield texts.map(encoder.encode)
+            del encoder
+            gc.collect()
 
         @F.pandas_udf("string")
-        def decode(ids: pd.Series) -> pd.Series:
-            return ids.map(_decoder(ranks.value).decode, na_action="ignore")
+        def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            decoder = Decoder(ranks.value)
+            for ids in batches:
+                yield ids.map(decoder.decode, na_action="ignore")
 
         @F.pandas_udf("ids binary, text string")
-        def round_trip(texts: pd.Series) -> pd.DataFrame:
-            ids = texts.map(_encoder(ranks.value).encode)
-            return pd.DataFrame({"ids": ids, "text": ids.map(_decoder(ranks.value).decode)})
+        def round_trip(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            encoder, decoder = Encoder(ranks.value), Decoder(ranks.value)
+            for texts in batches:
+                ids = texts.map(encoder.encode)
+                yield pd.DataFrame({"ids": ids, "text": ids.map(decoder.decode)})
+            del encoder
+            gc.collect()
 
         self._encode, self._decode, self._round_trip = encode, decode, round_trip
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prepkit.session import checkpoint_root
+from prepkit.session import checkpoint_root, free_shuffle_files
 
 
 def _point_to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
@@ -56,3 +56,4 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
             return state.select(F.col("a").alias("node"), F.col("b").alias("root")) \
                 .unionByName(state.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
         before = digest
+        free_shuffle_files(edges.sparkSession)

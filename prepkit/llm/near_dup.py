@@ -18,7 +18,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,6 +35,8 @@ POSITIONS = 64
 MISS_CHANCE = 1e-4
 #: Documents of one family that meet in a task are those of two cells of this size.
 CELL_ROWS = 256
+#: Signatures whose keys, ``POSITIONS`` for each, are made and sorted together.
+KEYED_ROWS = 2000
 _FAR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -110,14 +112,12 @@ def _sketches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
 def _chunk_keys(batches: Iterator[pa.RecordBatch], chunks: int) -> Iterator[pa.RecordBatch]:
     """(slot, node, parent): one row per node and key, slot being the key.
 
-    Nodes of a batch that share a key are linked here to the first of them
+    Nodes of a slice that share a key are linked here to the first of them
     (parent set), which alone goes on under the key: a key that a large part of
-    the table shares leaves each batch as one row.
+    the table shares leaves each slice as one row.
     """
     bounds = np.linspace(0, POSITIONS, chunks + 1).astype(int)
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in (b.slice(at, KEYED_ROWS) for b in batches for at in range(0, b.num_rows, KEYED_ROWS)):
         nodes = batch.column("node").to_numpy()
         grid = np.frombuffer(b"".join(batch.column("signature").to_pylist()), "<u2") \
             .reshape(-1, POSITIONS).astype(np.uint64)
@@ -168,28 +168,42 @@ def _link_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(node), pa.array(parent)], names=["node", "parent"])
 
 
-def _shingle_set(text: str, size: int) -> set[bytes]:
-    words = words_of(text)
-    return {b" ".join(words[i:i + size]) for i in range(max(1, len(words) - size + 1))}
-
+def _shingle_numbers(texts: Iterable[str], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(text, shingle): the members of each text's set; equal shingles have equal numbers.
 
-def _intersections(sets: list[set[bytes]]) -> np.ndarray:
+    Numbers take a fraction of the memory that the shingles' own texts would.
+    """
+    known: dict[bytes, int] = {}
+    words, starts, end = [], [], 0
+    for text in texts:
+        found = [known.setdefault(word, len(known) + 1) for word in words_of(text)]
+        starts.append(np.arange(end, end + max(1, len(found) - size + 1)))
+        # Zeros stand for the words that a text shorter than a shingle lacks.
+        words.append(np.array(found + [0] * size, np.int64))
+        end += len(found) + size
+    words, at = np.concatenate(words), np.concatenate(starts)
+    shingle = words[at]
+    for i in range(1, size):
+        shingle = np.unique(shingle * (len(known) + 1) + words[at + i], return_inverse=True)[1]
+    width = int(shingle.max()) + 1
+    members = np.unique(np.repeat(np.arange(len(starts)), [len(s) for s in starts]) * width + shingle)
+    return members // width, members % width
+
+
+def _intersections(text: np.ndarray, shingle: np.ndarray, texts: int) -> np.ndarray:
     """Exact intersection sizes of all pairs, by products of 0/1 matrices.
 
-    Only shingles in two or more sets are numbered; columns are taken in slices.
+    Only shingles in two or more sets count; columns are taken in slices.
     """
-    number: dict[bytes, int] = {}
-    seen: set[bytes] = set()
-    for s in sets:
-        for shingle in s & seen:
-            number.setdefault(shingle, len(number))
-        seen |= s
-    columns = [np.fromiter((number[x] for x in s if x in number), np.int64) for s in sets]
-    total = np.zeros((len(sets), len(sets)), np.float32)
-    for low in range(0, len(number), 4096):
-        flags = np.zeros((len(sets), min(4096, len(number) - low)), np.float32)
-        for i, c in enumerate(columns):
-            flags[i, c[(c >= low) & (c < low + 4096)] - low] = 1
+    shared = np.bincount(shingle) > 1
+    text, column = text[shared[shingle]], (np.cumsum(shared) - 1)[shingle[shared[shingle]]]
+    order = np.argsort(column, kind="stable")
+    text, column = text[order], column[order]
+    total = np.zeros((texts, texts), np.float32)
+    for low in range(0, int(shared.sum()), 4096):
+        first, last = np.searchsorted(column, (low, low + 4096))
+        flags = np.zeros((texts, min(4096, int(shared.sum()) - low)), np.float32)
+        flags[text[first:last], column[first:last] - low] = 1
         total += flags @ flags.T
     return total
 
@@ -197,9 +211,9 @@ def _intersections(sets: list[set[bytes]]) -> np.ndarray:
 def _confirm_links(cell: pd.DataFrame, size: int, percent: int) -> pd.DataFrame:
     """Links that hold on the full sets, thinned to a spanning forest of the cell."""
     cell = cell.drop_duplicates("node")
-    sets = [_shingle_set(t, size) for t in cell["text"]]
-    lengths = np.array([len(s) for s in sets], np.float64)
-    both = _intersections(sets).astype(np.float64)
+    text, shingle = _shingle_numbers(cell["text"], size)
+    lengths = np.bincount(text, minlength=len(cell)).astype(np.float64)
+    both = _intersections(text, shingle, len(cell)).astype(np.float64)
     linked = 100 * both >= percent * (lengths[:, None] + lengths[None, :] - both)
     nodes, out, left = cell["node"].to_numpy(), [], np.ones(len(cell), bool)
     while left.any():

@@ -70,3 +70,16 @@ def test_each_text_is_encoded_once(spark, tmp_path, capsys):
     bpe.token_digests(spark, str(tmp_path)).explain()
     plan = capsys.readouterr().out
     assert plan.count("EvalPython") == plan.count("round_trip(") == 1
+
+
+def test_tokenizer_tables_are_freed_when_a_task_ends(spark):
+    def tables(batches):
+        import gc
+        for batch in batches:
+            batch["n"] = sum(type(x).__name__ in ("Encoder", "Transducer") for x in gc.get_objects())
+            yield batch
+
+    docs = spark.createDataFrame([("some words",)] * 8, "text string").repartition(4)
+    assert bpe.tokenize(docs).agg({"n_tokens": "sum"}).first()[0] > 0
+    left = spark.range(8).repartition(4).selectExpr("id as n").mapInPandas(tables, "n long")
+    assert {r["n"] for r in left.collect()} == {0}

@@ -1,5 +1,6 @@
 import random
 
+from prepkit.llm import near_dup
 from prepkit.llm.components import connected_components
 from prepkit.llm.near_dup import keep_one_of_each, near_duplicates, signature_distance
 
@@ -82,3 +83,14 @@ def test_components_of_long_chain(spark):
 
 def test_signature_distance_grows_with_dissimilarity():
     assert signature_distance(0.95) < signature_distance(0.85) < signature_distance(0.8) < 64
+
+
+def test_shingles_are_compared_as_numbers():
+    texts = ["a b c d", "A b c d e", "a b", "a", "b a", "a b", "a b c a b c"]
+    text, shingle = near_dup._shingle_numbers(texts, 3)
+    words = [t.lower().split() for t in texts]
+    sets = [{tuple(w[i:i + 3]) for i in range(max(1, len(w) - 2))} for w in words]
+    assert shingle.dtype.kind == "i" and len(shingle) == sum(map(len, sets))
+    # Shingles of one text alone don't count.
+    shared = [{x for x in s if sum(x in other for other in sets) > 1} for s in sets]
+    assert near_dup._intersections(text, shingle, len(texts)).tolist() == [[len(a & b) for b in shared] for a in shared]
